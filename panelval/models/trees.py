@@ -43,7 +43,7 @@ def random_forest(label: str = "label", trees: int = 300, max_depth: int | None
         featureSubsetStrategy=str(feature_subset), minInstancesPerNode=int(min_leaf),
         subsamplingRate=1.0 if row_sample is None else float(row_sample),
         minInfoGain=float(min_info_gain), bootstrap=bootstrap, seed=int(seed),
-        maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=True)
+        maxBins=max_bins, maxMemoryInMB=512, cacheNodeIds=True)
 
 
 def boosted_trees(label: str = "label", rounds: int = 300, rate: float = 0.1, max_depth: int = 6,
@@ -53,13 +53,13 @@ def boosted_trees(label: str = "label", rounds: int = 300, rate: float = 0.1, ma
         labelCol=label, featuresCol="features", maxIter=int(rounds), stepSize=rate / 2.0,
         maxDepth=int(max_depth), subsamplingRate=float(subsample),
         featureSubsetStrategy=str(colsample), lossType="squared", seed=int(seed),
-        maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+        maxBins=max_bins, maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
 
 
 def decision_tree(label: str = "label", max_depth: int = 8, seed: int = 42,
                   max_bins: int = 32) -> DecisionTreeRegressor:
     return DecisionTreeRegressor(labelCol=label, featuresCol="features", maxDepth=int(max_depth),
-                                 seed=int(seed), maxBins=max_bins, maxMemoryInMB=1024)
+                                 seed=int(seed), maxBins=max_bins, maxMemoryInMB=512)
 
 
 def stable_input(df: DataFrame, key: str, partitions: int) -> DataFrame:

@@ -7,6 +7,11 @@ a range sort of the long (group, column, value) table, per-partition counts and
 offsets, then a join that picks only the order statistics needed. No group is
 ever gathered in one task, however many rows or distinct values it has.
 
+When a column has few distinct values (checked first with
+``approx_count_distinct``), Spark's exact ``percentile`` aggregate is used
+instead: it keeps a value -> count map per task, whose size is bounded by the
+distinct count, and merges those maps, so one pass suffices.
+
 Approximate quantiles use ``percentile_approx`` in a single aggregation pass
 with bounded memory per group, for very large inputs.
 """
@@ -21,6 +26,8 @@ from pyspark.sql import functions as F
 from panelval.config import work_root
 
 _ROW_BITS = 33
+# Largest distinct-value count for which the frequency-map percentile is used.
+FREQUENCY_MAP_MAX_DISTINCT = 50_000
 
 
 def _long_form(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -37,9 +44,43 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
     NULL and NaN values are skipped. Groups with no values give no rows.
     """
+    by = list(by)
+    if by:
+        return _ranked_quantiles(df, cols, probs, by)
+    few = _few_distinct(df, cols)
+    many = [c for c in cols if c not in few]
+    parts = []
+    if few:
+        parts.append(_frequency_quantiles(df, few, probs))
+    if many:
+        parts.append(_ranked_quantiles(df, many, probs, by))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _few_distinct(df: DataFrame, cols: Sequence[str]) -> list[str]:
+    """Columns whose (approximate) distinct count is small enough for a frequency map."""
+    row = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`")).alias(f"d{i}")
+                   for i, c in enumerate(cols)]).collect()[0]
+    return [c for c, v in zip(cols, row) if v <= FREQUENCY_MAP_MAX_DISTINCT]
+
+
+def _frequency_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    plist = F.array(*[F.lit(float(p)) for p in probs])
+    long = _long_form(df, cols, [])
+    agg = long.groupBy("ci").agg(F.percentile("v", plist).alias("_q"), F.count("*").alias("count"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return (agg.select(F.element_at(names, F.col("ci") + 1).alias("column"), "count",
+                       F.explode(F.arrays_zip(plist.alias("p"), F.col("_q").alias("value"))).alias("_pv"))
+            .select("column", F.col("_pv.p").alias("p"), F.col("_pv.value").alias("value"), "count"))
+
+
+def _ranked_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                      by: list[str]) -> DataFrame:
     spark = df.sparkSession
     work_root(spark)
-    by = list(by)
     nparts = max(spark.sparkContext.defaultParallelism,
                  int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(c) for c in by] + [F.col("ci"), F.col("v"), F.col("_tb")]

@@ -9,6 +9,7 @@ the target excluded) followed by the indicators, in that saved order.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -42,6 +43,10 @@ class ModelData:
     def features(self) -> list[str]:
         return self.numeric + indicator_names(self.vocabulary)
 
+    def training_columns(self) -> DataFrame:
+        """The training table as built, without the row id."""
+        return self.table.drop(ROW_ID)
+
     def means(self) -> DataFrame:
         """Per-year means of the compared columns, as stored in the table."""
         cols = ["year"] + [f"{c}_mean" for c in S.ratio_base_cols()]
@@ -71,11 +76,28 @@ def prepare(spark: SparkSession, base_dir: str, job: str = "model_data",
     ranked.select(ROW_ID, *table.columns).write.parquet(path)
     t = spark.read.parquet(path)
     vocab = fit_vocabulary(t, S.CATEGORIES)
-    enc = one_hot(t, vocab)
+    enc = one_hot(t, vocab, drop_source=False)
     if persist:
         enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
     return ModelData(t, enc, numeric_features(t), vocab, age_median, folder)
 
 
-__all__ = ["ModelData", "prepare", "build_table", "numeric_features", "ROW_ID", "CONTENT",
+_PREPARED: dict[tuple[str, str], ModelData] = {}
+
+
+def model_data(spark: SparkSession, base_dir: str) -> ModelData:
+    """The prepared dataset of ``base_dir``, built once per application and reused.
+
+    The table lives in this run's folder as a written table, so reuse never
+    recomputes the raw-table lineage.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+    md = _PREPARED.get(key)
+    if md is None:
+        md = prepare(spark, base_dir)
+        _PREPARED[key] = md
+    return md
+
+
+__all__ = ["model_data", "ModelData", "prepare", "build_table", "numeric_features", "ROW_ID", "CONTENT",
            "season_means"]
