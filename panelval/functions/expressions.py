@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dollar amount: an optional '$' then digits and commas, at least one digit.
-AMOUNT_PATTERN = r"^\$?[0-9,]*[0-9][0-9,]*$"
+AMOUNT_PATTERN = r"^\$?[0-9,]*[0-9][0-9,]*\z"
 
 
 def _col(c) -> Column:
@@ -35,7 +35,7 @@ def parse_amount(c) -> Column:
 def parse_age(c) -> Column:
     """Age from text: digits after trimming spaces give a number, anything else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("double"))
 
 
 def season_end_year(c, century: int = 2000) -> Column:
@@ -44,7 +44,7 @@ def season_end_year(c, century: int = 2000) -> Column:
     NULL when the text after the hyphen is not all digits.
     """
     tail = F.substring_index(_col(c), "-", -1)
-    ok = _col(c).contains("-") & tail.rlike(r"^[0-9]+$")
+    ok = _col(c).contains("-") & tail.rlike(r"^[0-9]+\z")
     return F.when(ok, (tail.try_cast("int") + F.lit(century)).cast("int"))
 
 
