@@ -30,6 +30,11 @@ _ROW_BITS = 33
 FREQUENCY_MAP_MAX_DISTINCT = 50_000
 
 
+def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """(by..., ci, v): one row per non-NULL, non-NaN value, ``ci`` the column's index."""
+    return _long_form(df, cols, by)
+
+
 def _long_form(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(i).alias("ci"), F.col(f"`{c}`").cast("double").alias("v"))
                       for i, c in enumerate(cols)])
@@ -62,19 +67,42 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 def _few_distinct(df: DataFrame, cols: Sequence[str]) -> list[str]:
     """Columns whose (approximate) distinct count is small enough for a frequency map."""
-    row = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`")).alias(f"d{i}")
-                   for i, c in enumerate(cols)]).collect()[0]
-    return [c for c, v in zip(cols, row) if v <= FREQUENCY_MAP_MAX_DISTINCT]
+    counts = (_long_form(df, cols, []).groupBy("ci")
+              .agg(F.approx_count_distinct("v").alias("d")).collect())
+    small = {r["ci"] for r in counts if r["d"] <= FREQUENCY_MAP_MAX_DISTINCT}
+    return [c for i, c in enumerate(cols) if i in small]
 
 
 def _frequency_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from (column, value) counts.
+
+    A hash aggregate counts each distinct value per column; a running sum of
+    those counts (a window per column over at most FREQUENCY_MAP_MAX_DISTINCT
+    rows) gives each value's rank range, and a join picks the values at the
+    two order statistics around ``p * (count - 1)``.
+    """
+    freq = _long_form(df, cols, []).groupBy("ci", "v").agg(F.count("*").alias("_c"))
+    w = Window.partitionBy("ci").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (freq.withColumn("_end", F.sum("_c").over(w))
+           .withColumn("_start", F.col("_end") - F.col("_c")))
+    totals = freq.groupBy("ci").agg(F.sum("_c").alias("count"))
     plist = F.array(*[F.lit(float(p)) for p in probs])
-    long = _long_form(df, cols, [])
-    agg = long.groupBy("ci").agg(F.percentile("v", plist).alias("_q"), F.count("*").alias("count"))
+    targets = (totals.select("ci", "count", F.explode(plist).alias("p"))
+               .withColumn("_pos", F.col("p") * (F.col("count") - 1))
+               .withColumn("_lo", F.floor("_pos").cast("bigint"))
+               .withColumn("_hi", F.ceil("_pos").cast("bigint")))
+    ends = targets.select("ci", "p", F.explode(F.array(
+        F.struct(F.lit("lo").alias("end"), F.col("_lo").alias("_r")),
+        F.struct(F.lit("hi").alias("end"), F.col("_hi").alias("_r")))).alias("e")).select(
+        "ci", "p", "e.end", "e._r")
+    picked = (ends.join(cum, (ends.ci == cum.ci) & (ends._r >= cum._start) & (ends._r < cum._end))
+              .select(ends.ci, "p", "end", "v")
+              .groupBy("ci", "p").agg(F.max(F.when(F.col("end") == "lo", F.col("v"))).alias("_vlo"),
+                                      F.max(F.when(F.col("end") == "hi", F.col("v"))).alias("_vhi")))
+    out = (targets.join(picked, ["ci", "p"])
+           .withColumn("value", F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))))
     names = F.array(*[F.lit(c) for c in cols])
-    return (agg.select(F.element_at(names, F.col("ci") + 1).alias("column"), "count",
-                       F.explode(F.arrays_zip(plist.alias("p"), F.col("_q").alias("value"))).alias("_pv"))
-            .select("column", F.col("_pv.p").alias("p"), F.col("_pv.value").alias("value"), "count"))
+    return out.select(F.element_at(names, F.col("ci") + 1).alias("column"), "p", "value", "count")
 
 
 def _ranked_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
