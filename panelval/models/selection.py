@@ -32,7 +32,7 @@ MODEL_NAMES = ("MeanBaseline", "MedianBaseline", "LinearRegression", "Ridge", "L
 
 @dataclass
 class ForestSettings:
-    """Forest hyper-parameters in the reference's terms (None = unlimited / all rows)."""
+    """Forest hyper-parameters in scikit-learn's terms (None = unlimited / all rows)."""
     num_trees: int = 300
     max_depth: int | None = None
     min_leaf: int = 1

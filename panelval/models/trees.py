@@ -1,4 +1,4 @@
-"""Tree ensembles on MLlib, with the reference project's settings translated.
+"""Tree ensembles on MLlib, with scikit-learn and XGBoost style settings translated.
 
 * Forest: bagged trees on bootstrap samples. "Unlimited" depth becomes MLlib's
   limit of 30 and "all features per split" is ``featureSubsetStrategy="all"``
