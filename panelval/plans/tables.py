@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from panelval import schemas as S
 from panelval.config import run_folder
-from panelval.functions import parse_age
 from panelval.operators.clean import fill_zero, filter_standard_deals, recode_values
 from panelval.operators.features import per_exposure_rates, per_game_rates
 from panelval.operators.ordering import head_rows, sort_rows, tail_rows, top_k
@@ -23,7 +22,7 @@ from panelval.operators.profile import (
 )
 from panelval.plans.dataset import model_data
 from panelval.plans.training import (
-    add_target, clean_deals, fill_after_join, impute_with_median, match_deals, parsed_deals,
+    clean_deals, fill_after_join, impute_with_median, match_deals, parsed_deals,
     widen_stats,
 )
 from panelval.sources import (
@@ -243,6 +242,25 @@ def ratio_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
                     "max_ratio", "mean_yrs"))
 
 
+def ratio_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per signing year and position: contracts, mean and exact quartiles of the cap share.
+
+    Shows which roles command the largest share of the cap each year. Quartiles
+    use the distributed rank per (year, position) group, so a crowded position
+    never lands in one task.
+    """
+    from panelval.operators.quantiles import exact_quantiles, quantile_wide
+    t = model_data(spark, base_dir).table
+    base = t.groupBy("year", "Pos").agg(F.count("*").alias("contracts"),
+                                        F.avg(S.LABEL).alias("mean_ratio"),
+                                        F.max(S.LABEL).alias("max_ratio"))
+    q = exact_quantiles(t, [S.LABEL], [0.25, 0.5, 0.75], by=["year", "Pos"])
+    qw = quantile_wide(q, ["year", "Pos"], {0.25: "q25", 0.5: "median", 0.75: "q75"})
+    return (base.join(qw.drop("column"), ["year", "Pos"], "left")
+            .select("year", "Pos", "contracts", "mean_ratio", "q25", "median", "q75", "max_ratio")
+            .orderBy("year", "Pos"))
+
+
 # ------------------------------------------------------------------ ordering
 
 def sorted_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -111,3 +111,17 @@ def test_derived_record_features(spark, base, md):
     if m:
         assert one["PTS_RegularSeason_ratio"] == pytest.approx(one["PTS_RegularSeason"] / m - 1)
     assert one["MIN_RegularSeason_per36"] in (0.0, 36.0)
+
+
+def test_ratio_by_position_matches_duckdb(spark, base, md):
+    import duckdb
+    pdf = md.table.select("year", "Pos", S.LABEL).toPandas()
+    expected = duckdb.sql(
+        f"SELECT year, Pos, count(*) AS n, quantile_cont({S.LABEL}, 0.5) AS med, "
+        f"quantile_cont({S.LABEL}, 0.25) AS q1 FROM pdf GROUP BY ALL").fetchall()
+    got = {(r["year"], r["Pos"]): r for r in tables.ratio_by_position(spark, base).collect()}
+    assert len(got) == len(expected)
+    for year, pos, n, med, q1 in expected:
+        r = got[(year, pos)]
+        assert r["contracts"] == n
+        assert r["median"] == pytest.approx(med) and r["q25"] == pytest.approx(q1)
