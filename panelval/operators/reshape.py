@@ -76,3 +76,8 @@ def align_to_schema(df: DataFrame, names: Sequence[str], fill: float = 0.0,
     cols = [F.coalesce(F.col(f"`{n}`").cast("double"), F.lit(fill)).alias(n) if n in have
             else F.lit(float(fill)).alias(n) for n in names]
     return df.select(*keep, *cols)
+
+
+def append_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Union by column name that keeps duplicates; a column absent on one side is NULL there."""
+    return df.unionByName(other, allowMissingColumns=True)

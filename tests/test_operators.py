@@ -200,3 +200,12 @@ def test_top_k_and_tail(spark):
     top = top_k(df, "s", 3, tie_break=["id"], rank_col="rank").collect()
     assert [(r["rank"], r["id"]) for r in top] == [(1, 9), (2, 19), (3, 29)]
     assert [r["id"] for r in tail_rows(df, ["id"], 2).collect()] == [38, 39]
+
+
+def test_append_rows_keeps_copies_and_fills_missing(spark):
+    from panelval.operators.reshape import append_rows
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, s string")
+    b = spark.createDataFrame([(2.5, 1)], "extra double, k int")
+    out = append_rows(a, b)
+    assert out.columns == ["k", "s", "extra"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", None), (1, "x", None), (1, None, 2.5)]
