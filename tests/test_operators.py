@@ -208,4 +208,5 @@ def test_append_rows_keeps_copies_and_fills_missing(spark):
     b = spark.createDataFrame([(2.5, 1)], "extra double, k int")
     out = append_rows(a, b)
     assert out.columns == ["k", "s", "extra"]
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", None), (1, "x", None), (1, None, 2.5)]
+    rows = sorted((tuple(r) for r in out.collect()), key=repr)
+    assert rows == sorted([(1, "x", None), (1, "x", None), (1, None, 2.5)], key=repr)
