@@ -21,7 +21,7 @@ from panelval.llm.samples import sample_texts
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 1 << 17
 BLOCK_BYTES = 1024
-MIN_SCORE = 0.005
+MIN_SCORE = 0.002
 
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
