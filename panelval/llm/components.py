@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelval.config import work_root
+from panelval.llm.joins import join_grouped
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -35,9 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = (join_grouped(both.where("v > u"), smallest, ["u"])
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         parent = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(parent, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = join_grouped(large, parent, ["u"]).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         current = small.unionByName(parent.withColumnRenamed("m", "v")).distinct().checkpoint()
         now = _signature(current)
         if now == seen:

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelval.llm import bpe, language, mixing, passages, secrets, simhash
+from panelval.llm import (bpe, chat, language, linkgraph, mixing, passages, search, secrets, simhash,
+                          vectors)
 from panelval.sources import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DOMAIN_WEIGHTS = {"clean": 0.8, "rough": 0.15, "toxic": 0.05}
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +90,36 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = passages.remove_repeats(read(spark, folder, "documents"), window_words=35)
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
                         F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, and which one of each group to keep."""
+    found = vectors.near_vectors(read(spark, folder, "embeddings"), threshold=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest integer inner products for every hundredth embedding."""
+    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    table = read(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), F.when(vectors.is_finite(F.col("embedding")), scaled).alias("vector"))
+    return search.top_products(table, F.col("id") % 100 == 0, 10).withColumnRenamed("id", "vec_id")
+
+
+def formatted_conversations(log: DataFrame) -> DataFrame:
+    """Digests of every conversation in an event log, read back from its formatted text."""
+    text = chat.render(chat.fold_events(log)).select("conv_id", chat.formatted(F.col("segments")).alias("formatted"),
+                                                     chat.learned_text(F.col("segments")).alias("learned"))
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (text.withColumn("turns", chat.read_turns(F.col("formatted")))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                    F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def judged_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """A verdict for every page's url, by the rules or else by what its host's links say."""
+    return linkgraph.judge_urls(pages.select("page_id", "url"), links, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "trust", "distrust")

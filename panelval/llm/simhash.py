@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from panelval.config import work_root
 from panelval.llm.components import connected_components
+from panelval.llm.joins import join_grouped
 
 HASH_SEED = 42
 TILE_ROWS = 2048
@@ -176,7 +177,7 @@ def link_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
     rows = shared.agg(F.sum(F.col("count") * F.col("tiles"))).first()[0] or 0
     groups = rows // GROUP_ROWS + 1
     tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
-    paired = (keyed.join(shared, ["pick", "value"])
+    paired = (join_grouped(keyed, shared, ["pick", "value"])
               .select("rep", "fingerprint", "pick", "value", tile.alias("tile"),
                       F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
               .select("rep", "fingerprint", "pick", "value",
