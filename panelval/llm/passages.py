@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelval.config import work_root
+from panelval.llm.joins import join_grouped
 
 ANCHOR_WORDS = 8
 CHUNK_BYTES = 1 << 19
@@ -166,7 +167,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("segment").alias("low"),
                                             F.max("segment").alias("high"))
                 .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("whole")))
-    by_text = (found.join(repeated, "anchor").groupBy("key")
+    by_text = (join_grouped(found, repeated, ["anchor"]).groupBy("key")
                .agg(F.collect_set(F.when(F.col("whole"), F.col("segment"))).alias("whole"),
                     F.collect_set(F.when(~F.col("whole"), F.col("segment"))).alias("mixed")).checkpoint())
 
@@ -177,10 +178,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame({"key": chunk["key"].to_numpy()[w.text[mixed]],
                                 "window": _long(w.hashes(w.start[mixed], window_words))})
 
-    edges = (texts.select("key", "text").join(by_text.where(F.size("mixed") > 0).select("key", "mixed"), "key")
-             .mapInPandas(windows, "key long, window long").checkpoint())
+    # All columns of the texts go along, so that this join and the last one share one shuffle of the texts.
+    edges = (texts.join(by_text.where(F.size("mixed") > 0).select("key", "mixed"), "key")
+             .mapInPandas(windows, "key long, window long"))
     twice = edges.groupBy("window").count().where("count > 1").select("window")
-    singles = edges.join(twice, "window").groupBy("key").agg(F.collect_set("window").alias("single"))
+    singles = join_grouped(edges, twice, ["window"]).groupBy("key").agg(F.collect_set("window").alias("single"))
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in _chunks(batches):
