@@ -7,72 +7,103 @@ expected number of words per domain meets its target share.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelval.config import work_root
+from panelval.llm.passages import text_chunks, word_hashes
 
-HASHED_WORDS = 1 << 15
+HASHED_WORDS = 1 << 14
+FIT_PARTITIONS = 4
 MAX_STEPS = 40
 TOLERANCE = 1e-6
 
-_MARKS, _CAPITALS = "!#$%&*|<>{}[]~^", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_MARKS, _CAPITALS = b"!#$%&*|<>{}[]~^", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _features(docs: DataFrame, text_col: str) -> DataFrame:
-    """The rows with their words and the shares of marks and capitals."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    share = lambda chars: (F.length(text) - F.length(F.translate(text, chars, ""))) / F.greatest(F.length(text), F.lit(1))
-    words = F.filter(F.split(F.lower(text), r"[ \t-\r]+"), lambda w: w != "")
-    return docs.withColumns({"_words": words, "_marks": 10 * share(_MARKS), "_capitals": 10 * share(_CAPITALS)})
+def text_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word counts of the texts, and (text, feature, value) triples in text order.
+
+    Features are the hashed lower-cased words that occur, and the shares of marks and of capitals.
+    """
+    data = [(t or "").encode() for t in texts]
+    lowered = [(t or "").lower().encode() for t in texts]
+    starts, words = word_hashes(b" ".join(lowered))
+    text_of = np.searchsorted(np.cumsum([0, *(len(d) + 1 for d in lowered)]), starts, side="right") - 1
+    present = np.unique(text_of * HASHED_WORDS + (words % np.uint64(HASHED_WORDS)).astype(np.int64))
+    shares = [10 * (len(d) - len(d.translate(None, chars))) / max(1, len(d)) for chars in (_MARKS, _CAPITALS) for d in data]
+    n = len(texts)
+    at = np.concatenate([present // HASHED_WORDS, np.arange(n), np.arange(n)])
+    feature = np.concatenate([present % HASHED_WORDS, np.full(n, HASHED_WORDS), np.full(n, HASHED_WORDS + 1)])
+    value = np.concatenate([np.ones(len(present)), shares])
+    order = np.argsort(at, kind="stable")
+    return np.bincount(text_of, minlength=n), at[order], feature[order], value[order]
 
 
 class DomainClassifier:
     """Posterior probability of each domain, in the order of ``domains``."""
 
-    def __init__(self, domains: list[str], known: list[int], model: PipelineModel | None):
-        self.domains, self.known, self.model = domains, known, model
+    def __init__(self, domains: list[str], weights: np.ndarray, offsets: np.ndarray):
+        self.domains, self.weights, self.offsets = domains, weights, offsets
 
     @classmethod
     def fit(cls, labelled: DataFrame, domains: list[str], text_col: str = "text",
             domain_col: str = "domain") -> DomainClassifier:
-        """Fit on all given rows, which the caller bounds. Rows of other domains are ignored."""
-        rows = labelled.where(F.col(domain_col).isin(domains)).select(text_col, domain_col).persist()
+        """Multinomial logistic regression on all given rows, which the caller bounds.
+
+        Rows of other domains are ignored. Domains without any row get probability 0.
+        """
+        @F.udf(VectorUDT())
+        def vector(text):
+            _, _, feature, value = text_features([text])
+            return SparseVector(HASHED_WORDS + 2, feature, value)
+
+        rows = (labelled.where(F.col(domain_col).isin(domains)).select(F.col(domain_col).alias("domain"), text_col)
+                .repartition(FIT_PARTITIONS).select("domain", vector(text_col).alias("features")).persist())
         try:
-            present = {r[0] for r in rows.select(domain_col).distinct().collect()}
+            present = {r[0] for r in rows.select("domain").distinct().collect()}
             known = [k for k, d in enumerate(domains) if d in present]
-            if len(known) < 2:
-                return cls(domains, known, None)
-            order = F.array(*[F.lit(domains[k]) for k in known])
-            stages = [HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=HASHED_WORDS, binary=True),
-                      VectorAssembler(inputCols=["_hashed", "_marks", "_capitals"], outputCol="_features"),
-                      LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
-                                         rawPredictionCol="_raw", predictionCol="_domain", family="multinomial",
-                                         regParam=0.01, maxIter=50, standardization=False)]
-            train = _features(rows, text_col).withColumn(
-                "_label", (F.array_position(order, F.col(domain_col)) - 1).cast("double"))
-            return cls(domains, known, Pipeline(stages=stages).fit(train))
+            weights = np.zeros((len(domains), HASHED_WORDS + 2))
+            offsets = np.full(len(domains), -np.inf if known else 0.0)
+            offsets[known] = 0.0
+            if len(known) > 1:
+                order = F.array(*[F.lit(domains[k]) for k in known])
+                train = rows.withColumn("label", (F.array_position(order, F.col("domain")) - 1).cast("double"))
+                model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50,
+                                           standardization=False).fit(train)
+                weights[known], offsets[known] = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+            return cls(domains, weights, offsets)
         finally:
             rows.unpersist()
 
+    def predict(self, text: Column) -> Column:
+        """``struct<tokens, posterior>``: words of the whole text, and array<double> by domain."""
+        weights, offsets = self.weights.astype(np.float32), self.offsets
+
+        @F.pandas_udf("tokens long, posterior array<double>")
+        def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                parts = [pd.DataFrame({"tokens": [], "posterior": []})]
+                for chunk in text_chunks([pd.DataFrame({"text": texts})]):
+                    tokens, at, feature, value = text_features(chunk["text"].tolist())
+                    score = offsets + np.stack([np.bincount(at, w[feature] * value, len(chunk)) for w in weights], axis=1)
+                    odds = np.exp(score - score.max(axis=1, keepdims=True))
+                    parts.append(pd.DataFrame({"tokens": tokens, "posterior": [*(odds / odds.sum(axis=1, keepdims=True))]}))
+                yield pd.concat(parts[1:] or parts, ignore_index=True)
+
+        return judge(text)
+
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """The rows with ``_tokens`` (words of the whole text) and ``_posterior`` (array<double>)."""
-        known = {k: n for n, k in enumerate(self.known)}
-        scored = _features(docs, text_col)
-        if self.model:
-            scored = self.model.transform(scored).withColumn("_p", vector_to_array("_probability"))
-            values = [F.col("_p")[known[k]] if k in known else F.lit(0.0) for k in range(len(self.domains))]
-        else:
-            values = [F.lit(float(k in known)) for k in range(len(self.domains))]
-        return scored.select(*[docs[c] for c in docs.columns], F.size("_words").cast("long").alias("_tokens"),
-                             F.array(*values).alias("_posterior"))
+        """The rows with ``_tokens`` and ``_posterior``."""
+        return (docs.withColumn("_found", self.predict(F.col(text_col)))
+                .withColumns({"_tokens": F.col("_found.tokens"), "_posterior": F.col("_found.posterior")}).drop("_found"))
 
 
 def rate_after(steps: list[np.ndarray], posterior: Column) -> Column:

@@ -63,7 +63,7 @@ _IN_WORD = _Powers(_BASE)
 _FORWARD, _BACKWARD = _Powers(_WORD_BASE), _Powers(pow(_WORD_BASE, -1, 1 << 64))
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets and hashes of the words in UTF-8 data."""
     raw = np.frombuffer(data, np.uint8)
     solid = ~_SPACE[raw]
@@ -84,7 +84,7 @@ class Windows:
     def __init__(self, texts: list[str | None], size: int):
         data = [(t or "").encode() for t in texts]
         offsets = np.cumsum([0, *(len(d) + 1 for d in data)])
-        starts, words = _word_hashes(b" ".join(data))
+        starts, words = word_hashes(b" ".join(data))
         text_of = np.searchsorted(offsets, starts, side="right") - 1
         self.first_word = np.searchsorted(text_of, np.arange(len(texts) + 1))
         self.size, n = size, len(words)
@@ -124,7 +124,7 @@ class Windows:
         self.segment_hash = self.hashes(self.start[first], self.start[last] - self.start[first] + self.size)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def text_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut batches so that one chunk holds about CHUNK_BYTES of text, or one longer text."""
     for batch in batches:
         part = batch["text"].str.len().fillna(0).cumsum() // CHUNK_BYTES
@@ -158,7 +158,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.col(text_col).alias("text"))
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _chunks(batches):
+        for chunk in text_chunks(batches):
             w = Windows(chunk["text"].tolist(), window_words)
             yield pd.DataFrame({"key": chunk["key"].to_numpy()[w.segment_text],
                                 "anchor": _long(w.anchor_hash), "segment": _long(w.segment_hash)})
@@ -172,7 +172,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     F.collect_set(F.when(~F.col("whole"), F.col("segment"))).alias("mixed")).checkpoint())
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _chunks(batches):
+        for chunk in text_chunks(batches):
             w = Windows(chunk["text"].tolist(), window_words)
             mixed = np.isin(_long(w.segment_hash), _joined(chunk["mixed"]))[w.of_segment]
             yield pd.DataFrame({"key": chunk["key"].to_numpy()[w.text[mixed]],
@@ -185,7 +185,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     singles = join_grouped(edges, twice, ["window"]).groupBy("key").agg(F.collect_set("window").alias("single"))
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _chunks(batches):
+        for chunk in text_chunks(batches):
             values = chunk["text"].tolist()
             words = [(t or "").encode().split() for t in values]
             removed = [0] * len(values)
