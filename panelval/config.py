@@ -3,8 +3,9 @@
 Jobs that write intermediate tables, quarantines, models or streaming
 checkpoints put them under one work folder. On a cluster that folder is the
 shared location named by ``spark.checkpoint.dir``; the library only reads the
-setting. When a session has none (a laptop or a test), the warehouse folder is
-used instead, which is also a location every executor can reach.
+setting. A local session without it (a laptop or a test) uses the warehouse
+folder instead; on a cluster its absence is an error, because executors could
+not see each other's files.
 """
 
 from __future__ import annotations
@@ -56,6 +57,8 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/panelval_work"
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +65,23 @@ def candidate_models(features: Sequence[str], label: str, order_col: str = "row_
     }
 
 
+ROWS_PER_PARTITION = 20_000
+
+
 def fit(estimator: Estimator, df: DataFrame, key: str = "row_id", partitions: int | None = None):
-    """Fit; tree pipelines first get a fixed row layout so seeded fits repeat."""
-    if isinstance(estimator, Pipeline):
-        spark = df.sparkSession
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = stable_input(df, key, n)
-    return estimator.fit(df)
+    """Fit; tree pipelines first get a fixed row layout so seeded fits repeat.
+
+    The layout follows from the number of rows alone. Every partition builds
+    histograms of its own for all nodes, so few large partitions fit fastest.
+    """
+    if not isinstance(estimator, Pipeline):
+        return estimator.fit(df)
+    laid_out = stable_input(df, key, partitions or df.count() // ROWS_PER_PARTITION + 1).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(laid_out)
+    finally:
+        laid_out.unpersist()
 
 
 def holdout_scores(models: Mapping[str, Estimator], df: DataFrame, label: str,
@@ -149,10 +160,11 @@ SCORE_SCHEMA = T.StructType([
 
 
 def _finished(spark: SparkSession, folder: str) -> set[tuple[int, int]]:
-    try:
-        done = spark.read.schema(SCORE_SCHEMA).parquet(folder)
-    except Exception:
+    """Scores written so far; none when the folder does not exist yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return set()
+    done = spark.read.schema(SCORE_SCHEMA).parquet(folder)
     return {(r["candidate"], r["fold"]) for r in done.collect()}
 
 

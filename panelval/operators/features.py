@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelval.config import work_root
 from panelval.functions import safe_div
+from panelval.operators.joins import lookup_by_key
 
 
 def per_game_exprs(spec: Mapping[str, Sequence[str]], suffix: str = "_per_game") -> dict[str, Column]:
@@ -51,17 +53,16 @@ def ratio_to_group_mean(df: DataFrame, by: str, cols: Sequence[str],
 
     The means table has one row per group. It is joined back rather than
     computed with a window: a window partitioned by the group key would send
-    all rows of a group (a whole season) to one task. No broadcast is forced:
-    adaptive execution measures the means stage at runtime and broadcasts it
-    only when it is under the broadcast threshold, and the means and the main
-    branch share the upstream shuffles in one plan. A zero or NULL mean gives a
-    NULL ratio. ``means`` may be supplied (for example the means saved with a
+    all rows of a group (a whole season) to one task. The means are computed
+    first, and broadcast once their row count is known to be small, so the main
+    branch is not shuffled again. A zero or NULL mean gives a NULL ratio. ``means`` may be supplied (for example the means saved with a
     model).
     """
     if means is None:
-        means = group_means(df, by, cols)
+        work_root(df.sparkSession)
+        means = group_means(df, by, cols).checkpoint()
     means = means.select(by, *[f"{c}_mean" for c in cols])
-    joined = df.join(means, by, "left")
+    joined = lookup_by_key(df, by, means, by, [f"{c}_mean" for c in cols])
     ratios = [(safe_div(F.col(f"`{c}`"), F.col(f"`{c}_mean`")) - F.lit(1.0)).alias(f"{c}_ratio")
               for c in cols]
     mean_cols = [F.col(f"`{c}_mean`") for c in cols] if keep_means else []

@@ -9,7 +9,6 @@ the target excluded) followed by the indicators, in that saved order.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -22,7 +21,7 @@ from panelval.operators.ordering import rank_rows
 from panelval.plans.training import (
     ROW_ORDER, clean_deals, season_means, training_table, widen_stats,
 )
-from panelval.sources import read_raw_deals, read_raw_stats, read_salary_caps, table_path
+from panelval.sources import files_fingerprint, read_raw_deals, read_raw_stats, read_salary_caps, table_path
 
 ROW_ID = "row_id"
 # Columns that identify a training row's content, used to seed shuffles.
@@ -37,6 +36,7 @@ class ModelData:
     vocabulary: dict[str, list[str]]
     age_median: float | None
     folder: str
+    fingerprint: str = ""       # of the input files
     extras: dict = field(default_factory=dict)
 
     @property
@@ -82,6 +82,7 @@ def prepare(spark: SparkSession, base_dir: str, job: str = "model_data",
     return ModelData(t, enc, numeric_features(t), vocab, age_median, folder)
 
 
+TRAINING_INPUTS = ("season_stats", "deals", "salary_caps")
 _PREPARED: dict[tuple[str, str], ModelData] = {}
 
 
@@ -89,12 +90,18 @@ def model_data(spark: SparkSession, base_dir: str) -> ModelData:
     """The prepared dataset of ``base_dir``, built once per application and reused.
 
     The table lives in this run's folder as a written table, so reuse never
-    recomputes the raw-table lineage.
+    recomputes the raw-table lineage. When an input file is added, replaced or
+    removed, the dataset is built anew.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+    key = (spark.sparkContext.applicationId, base_dir)
+    files = files_fingerprint(spark, [table_path(base_dir, t) for t in TRAINING_INPUTS])
     md = _PREPARED.get(key)
-    if md is None:
+    if md is None or md.fingerprint != files:
+        if md is not None:
+            for frame in (md.encoded, *(x for x in md.extras.values() if isinstance(x, DataFrame))):
+                frame.unpersist()
         md = prepare(spark, base_dir)
+        md.fingerprint = files
         _PREPARED[key] = md
     return md
 

@@ -4,13 +4,13 @@ saving and reloading, importances and the cross-fitted underpaid ranking.
 
 All jobs start from the prepared dataset (``dataset.model_data``): the
 training table written once per application, its stable row ids, and the
-encoded features. The holdout forest is fitted once per application and saved
-as a model bundle; the jobs that compare, explain or score with "the saved
-model" load that bundle.
+encoded features. The boosted trees fitted on the holdout train part are saved
+once per application as a model bundle, which the scoring jobs load.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -25,7 +25,7 @@ from panelval.models.bundle import ValuationModel, load_model
 from panelval.models.linear import LassoCV, LeastSquares, RidgeLOO
 from panelval.models.metrics import metrics_dict, regression_metrics
 from panelval.models.selection import (
-    ForestSettings, candidate_models, cv_scores, fit, fold_scores, holdout_scores,
+    SEARCH_SPACE, ForestSettings, candidate_models, cv_scores, fit, fold_scores, holdout_scores,
     random_search, settings_of,
 )
 from panelval.models.trees import assembled, boosted_trees, decision_tree
@@ -57,6 +57,9 @@ def _split(md: ModelData) -> DataFrame:
 def category_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form one-hot indicators per training row; the vocabulary is saved with the data."""
     md = model_data(spark, base_dir)
+    names = [(c, k, v) for c, values in md.vocabulary.items() for k, v in enumerate(values)]
+    spark.createDataFrame(names, "category string, position int, value string").write.mode("ignore").parquet(
+        md.folder + "/vocabulary")
     return one_hot_long(md.table, md.vocabulary, ROW_ID)
 
 
@@ -159,7 +162,7 @@ def holdout_board(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven regressors fitted on the 80% part and scored on the held-out 20%."""
     md = model_data(spark, base_dir)
     models = candidate_models(md.features, S.LABEL, ROW_ID)
-    models["RandomForest"] = _HoldoutForest(md)
+    models |= {"RandomForest": _Holdout(md, "forest"), "XGBoost": _Holdout(md, "boosting")}
     return holdout_scores(models, _split(md), S.LABEL)
 
 
@@ -185,9 +188,9 @@ def stability(spark: SparkSession, base_dir: str, ks=STABILITY_KS) -> DataFrame:
     return spark.createDataFrame(rows, "Model string, k int, Mean_R2 double, Std_R2 double")
 
 
-def _search_folder(spark: SparkSession, base_dir: str) -> str:
-    """A stable folder per input folder, so a restarted search finds its scores."""
-    tag = os.path.abspath(base_dir).strip("/").replace("/", "_")
+def _search_folder(spark: SparkSession, md: ModelData, n_iter: int, k: int) -> str:
+    """A stable folder per input data, search space and seed, so a restarted search finds its own scores."""
+    tag = hashlib.sha256(repr((md.fingerprint, SEARCH_SPACE, SEED, n_iter, k)).encode()).hexdigest()[:24]
     return os.path.join(work_root(spark), "forest_search", tag)
 
 
@@ -197,7 +200,7 @@ def forest_search(spark: SparkSession, base_dir: str, n_iter: int = 50, k: int =
     key = ("search", n_iter, k)
     if key not in md.extras:
         df = _persist(kfold_shuffled(md.encoded, CONTENT, k, SEED, ROW_ID, out="fold"))
-        folder = _search_folder(spark, base_dir) + f"/scores_n{n_iter}_k{k}"
+        folder = _search_folder(spark, md, n_iter, k)
         table = random_search(df, md.features, S.LABEL, "fold", k, folder, n_iter, SEED)
         md.extras[key] = _persist(table)
     return md.extras[key]
@@ -220,54 +223,71 @@ def refit_best(spark: SparkSession, base_dir: str, n_iter: int = 50, k: int = 7)
                                  "candidate int, rows bigint, RMSE double, MAE double")
 
 
-# ---------------------------------------------------------------- the saved holdout forest
+# ---------------------------------------------------------------- the saved holdout model
 
-class _HoldoutForest:
-    """Stands in for the forest estimator: fitting returns the saved holdout forest."""
+SAVED_MODELS = {
+    "boosting": lambda: boosted_trees(S.LABEL, seed=SEED),
+    "forest": lambda: ForestSettings().estimator(S.LABEL, SEED),
+}
 
-    def __init__(self, md: ModelData):
-        self.md = md
+
+class _Holdout:
+    """Stands in for a tree estimator: fitting returns the model fitted on the holdout train part."""
+
+    def __init__(self, md: ModelData, kind: str):
+        self.md, self.kind = md, kind
 
     def fit(self, df: DataFrame):
-        return load_model(self.md.table.sparkSession, holdout_forest_path(self.md)).model
-
-
-def holdout_forest_path(md: ModelData) -> str:
-    """Fit the forest on the 80% part once per application and save it as a bundle."""
-    path = md.extras.get("holdout_forest_path")
-    if path is None:
-        spark = md.table.sparkSession
-        est = assembled(md.features, ForestSettings().estimator(S.LABEL, SEED))
-        model = fit(est, _split(md).where(~F.col("is_test")))
-        path = run_folder(spark, "holdout_forest") + "/model"
-        ValuationModel(model, md.features, md.vocabulary, md.age_median, md.means(), S.LABEL,
-                       "holdout_forest").save(path)
-        md.extras["holdout_forest_path"] = path
-    return path
+        return holdout_model(self.md, self.kind)
 
 
-def saved_model(spark: SparkSession, base_dir: str) -> ValuationModel:
-    """The saved valuation model of ``base_dir``: the holdout forest bundle, loaded."""
-    return load_model(spark, holdout_forest_path(model_data(spark, base_dir)))
+def holdout_model(md: ModelData, kind: str = "boosting"):
+    """The pipeline of ``kind`` fitted on the 80% part, once per application."""
+    key = ("holdout_model", kind)
+    if key not in md.extras:
+        md.extras[key] = fit(assembled(md.features, SAVED_MODELS[kind]()), _split(md).where(~F.col("is_test")))
+    return md.extras[key]
 
 
-def save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every training row with the fitted forest and with its copy loaded in a new session."""
-    md = model_data(spark, base_dir)
-    path = holdout_forest_path(md)
-    fresh = spark.newSession()
-    before_model = load_model(spark, path).model
-    after_model = load_model(fresh, path).model
-    rows = md.encoded
-    before = before_model.transform(rows).select(F.col(ROW_ID).alias("row_number"),
+def saved_model_path(md: ModelData, kind: str = "boosting") -> str:
+    """Folder of the saved holdout model with everything that scoring needs; written once per application."""
+    key = ("saved_model_path", kind)
+    if key not in md.extras:
+        path = run_folder(md.table.sparkSession, f"holdout_{kind}") + "/model"
+        ValuationModel(holdout_model(md, kind), md.features, md.vocabulary, md.age_median, md.means(), S.LABEL,
+                       f"holdout_{kind}").save(path)
+        md.extras[key] = path
+    return md.extras[key]
+
+
+def saved_model(spark: SparkSession, base_dir: str, kind: str = "boosting") -> ValuationModel:
+    """The saved valuation model of ``base_dir``, loaded from its folder."""
+    return load_model(spark, saved_model_path(model_data(spark, base_dir), kind))
+
+
+def compare_reloaded(md: ModelData, fitted, path: str) -> DataFrame:
+    """Predictions of ``fitted`` and of the bundle at ``path``, loaded in a new session, for every training row.
+
+    The second prediction uses nothing but the saved files and the training table.
+    """
+    spark = md.table.sparkSession
+    before = fitted.transform(md.encoded).select(F.col(ROW_ID).alias("row_number"),
                                                  F.col("prediction").alias("prediction_before"))
-    after_in = fresh.read.parquet(md.folder + "/training_table")
-    after = after_model.transform(one_hot(after_in, md.vocabulary)).select(
-        F.col(ROW_ID).alias("row_number"), F.col("prediction").alias("prediction_after"))
+    fresh = spark.newSession()
+    bundle = load_model(fresh, path)
+    rows = one_hot(fresh.read.parquet(md.folder + "/training_table"), bundle.vocabulary)
+    after = bundle.model.transform(rows).select(F.col(ROW_ID).alias("row_number"),
+                                                F.col("prediction").alias("prediction_after"))
     reloaded = spark.read.parquet(_write(after, "reloaded_predictions"))
     return before.join(reloaded, "row_number").orderBy("row_number")
 
 
+def save_reload(spark: SparkSession, base_dir: str, kind: str = "boosting") -> DataFrame:
+    """Score every training row with the fitted model and with its saved copy loaded in a new session."""
+    md = model_data(spark, base_dir)
+    return compare_reloaded(md, holdout_model(md, kind), saved_model_path(md, kind))
+
+
 def _write(df: DataFrame, name: str) -> str:
     path = run_folder(df.sparkSession, name) + "/" + name
     df.write.parquet(path)
@@ -277,7 +297,7 @@ def _write(df: DataFrame, name: str) -> str:
 def importances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` features with the largest impurity importance in the holdout forest."""
     md = model_data(spark, base_dir)
-    forest_model = load_model(spark, holdout_forest_path(md)).model.stages[-1]
+    forest_model = holdout_model(md, "forest").stages[-1]
     imp = forest_model.featureImportances.toArray()
     rows = [(f, float(v)) for f, v in zip(md.features, imp)]
     df = spark.createDataFrame(rows, "Feature string, Importance double")

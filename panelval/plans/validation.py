@@ -35,7 +35,7 @@ def row_checks(stats: DataFrame, teams: DataFrame) -> DataFrame:
     y = F.col("year")
     first = F.substring(y, 1, 4).try_cast("int")
     last = F.substring(y, 6, 2).try_cast("int")
-    year_ok = y.rlike(r"^[0-9]{4}-[0-9]{2}$") & (((first + 1) % 100) == last)
+    year_ok = y.rlike(r"^[0-9]{4}-[0-9]{2}\z") & (((first + 1) % 100) == last)
     pct = [(F.col(c) < 0) | (F.col(c) > 1) for c in ("FG_PCT", "FG3_PCT", "FT_PCT")]
     made = [F.col(m) > F.col(a) for m, a in (("FGM", "FGA"), ("FG3M", "FG3A"), ("FTM", "FTA"))]
     checks = {
@@ -52,7 +52,10 @@ def row_checks(stats: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def validate(stats: DataFrame, teams: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """One row per check with its count of offending rows; offenders written to ``quarantine``."""
+    """One row per check with its count of offending rows; offenders written to ``quarantine``.
+
+    A quarantined row stands for ``copies`` offending rows: a row repeated exactly is written once.
+    """
     spark = stats.sparkSession
     cols = stats.columns
     copies = stats.groupBy(*cols).agg(F.count("*").alias("_copies"))
@@ -61,13 +64,11 @@ def validate(stats: DataFrame, teams: DataFrame, quarantine: str | None = None)
                    .where(F.col("_versions") > 1).select(*STATS_KEY))
     tagged = row_checks(stats, teams)
     if quarantine:
-        row_bad = (tagged.select(F.explode("failed").alias("check"), *cols))
+        row_bad = tagged.select(F.explode("failed").alias("check"), F.lit(1).cast("long").alias("copies"), *cols)
         extra = (copies.where(F.col("_copies") > 1)
-                 .select(F.explode(F.array_repeat(F.lit("exact_repeats"),
-                                                  (F.col("_copies") - 1).cast("int"))).alias("check"),
-                         *cols))
+                 .select(F.lit("exact_repeats").alias("check"), (F.col("_copies") - 1).alias("copies"), *cols))
         conflict_rows = (stats.join(conflicting, list(STATS_KEY), "left_semi")
-                         .select(F.lit("conflicting_keys").alias("check"), *cols))
+                         .select(F.lit("conflicting_keys").alias("check"), F.lit(1).cast("long").alias("copies"), *cols))
         row_bad.unionByName(extra).unionByName(conflict_rows).write.parquet(quarantine)
     counts = tagged.select(*[F.count_if(F.array_contains("failed", n)).alias(n)
                              for n in CHECKS[2:]]).first()

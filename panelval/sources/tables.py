@@ -7,6 +7,7 @@ explicit schema would silently fill a missing column with NULLs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,17 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of the files below ``paths``."""
+    found = []
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def _format_of(path: str, fmt: str | None) -> str:
     if fmt:
         return fmt
@@ -49,9 +61,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
                            for n, f in _match_header(header, schema)])
     if schema is None:
         return spark.read.parquet(path)
+    raw = spark.read.parquet(path)
     if required:
-        _check_columns(path, schema, spark.read.parquet(path).columns)
-    return spark.read.schema(schema).parquet(path)
+        _check_columns(path, schema, raw.columns)
+    if set(schema.names) <= set(raw.columns):
+        return spark.read.schema(schema).parquet(path)
+    return raw.select([F.col(f"`{n}`").cast(f.dataType).alias(f.name) for n, f in _match_header(raw.columns, schema)])
 
 
 def _norm(name: str) -> str:
