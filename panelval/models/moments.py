@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_BITS = 6  # partial results of 64 tasks are combined at a time
+
 
 @dataclass
 class Moments:
@@ -85,11 +87,12 @@ def moments(df: DataFrame, features: Sequence[str], label: str,
         yield pd.DataFrame(rows, columns=["g", "i", "v"])
 
     parts = src.mapInPandas(partial, "g int, i int, v array<double>")
-    summed = (parts.groupBy("g", "i")
-              .agg(F.collect_list("v").alias("vs"))
-              .select("g", "i", F.aggregate(
-                  "vs", F.array_repeat(F.lit(0.0), F.size(F.element_at("vs", 1))),
-                  lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("v")))
+    total = F.aggregate("vs", F.array_repeat(F.lit(0.0), F.size(F.element_at("vs", 1))),
+                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("v")
+    # Summed in two levels, so that no list holds an array of every task.
+    some = parts.withColumn("b", F.shiftright(F.spark_partition_id(), TASK_BITS))
+    some = some.groupBy("g", "i", "b").agg(F.collect_list("v").alias("vs")).select("g", "i", total)
+    summed = some.groupBy("g", "i").agg(F.collect_list("v").alias("vs")).select("g", "i", total)
     out: dict[int, dict] = {}
     for r in summed.collect():
         out.setdefault(r["g"], {})[r["i"]] = np.array(r["v"], dtype=float)
@@ -98,3 +101,54 @@ def moments(df: DataFrame, features: Sequence[str], label: str,
         M = np.vstack([d[i] for i in range(k)])
         result[g] = Moments(float(d[-2][0]), d[-1], M, shift)
     return result
+
+
+@dataclass
+class Factor:
+    """What a least-squares problem needs, without squaring its condition number.
+
+    ``left @ diag(scale) @ axes`` is the triangular factor of the centred
+    features, and ``target`` the label in the same coordinates as ``left``.
+    """
+    n: float
+    mean: np.ndarray
+    label_mean: float
+    left: np.ndarray
+    scale: np.ndarray
+    axes: np.ndarray
+    target: np.ndarray
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(rows, mode="r")
+
+
+def triangular_factor(df: DataFrame, features: Sequence[str], label: str) -> Factor:
+    """Orthogonal factorisation of (1, features, label): one triangle per task, combined in groups of tasks."""
+    cols = list(features) + [label]
+    shift, width = column_means(df, cols), len(cols) + 1
+    src = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+
+    def factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = np.zeros((0, width)), 0
+        for b in batches:
+            if len(b):
+                found = _triangle(np.vstack([found, np.column_stack([np.ones(len(b)), b.to_numpy(float) - shift])]))
+                n += len(b)
+        yield pd.DataFrame({"n": [n], "r": [found.tobytes()]})
+
+    def stacked(packed) -> np.ndarray:
+        return _triangle(np.vstack([np.frombuffer(r).reshape(-1, width) for r in packed] + [np.zeros((width, width))]))
+
+    def combine(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": [group["part"].iloc[0]], "n": [group["n"].sum()], "r": [stacked(group["r"]).tobytes()]})
+
+    parts = src.mapInPandas(factor, "n long, r binary").withColumn("part", F.spark_partition_id())
+    for _ in range(2):
+        parts = (parts.withColumn("part", F.shiftright("part", TASK_BITS)).groupBy("part")
+                 .applyInPandas(combine, "part int, n long, r binary"))
+    rows = parts.collect()
+    r = stacked([x["r"] for x in rows])
+    offset = r[0, 1:] / r[0, 0] + shift
+    left, scale, axes = np.linalg.svd(r[1:-1, 1:-1])
+    return Factor(float(sum(x["n"] for x in rows)), offset[:-1], float(offset[-1]), left, scale, axes, r[1:-1, -1])

@@ -55,8 +55,8 @@ def ratio_to_group_mean(df: DataFrame, by: str, cols: Sequence[str],
     computed with a window: a window partitioned by the group key would send
     all rows of a group (a whole season) to one task. The means are computed
     first, and broadcast once their row count is known to be small, so the main
-    branch is not shuffled again. A zero or NULL mean gives a NULL ratio. ``means`` may be supplied (for example the means saved with a
-    model).
+    branch is not shuffled again. A zero or NULL mean gives a NULL ratio.
+    ``means`` may be supplied (for example the means saved with a model).
     """
     if means is None:
         work_root(df.sparkSession)

@@ -18,46 +18,31 @@ def pivot_wide(df: DataFrame, entity: str, name: str, period: str, column: str,
     (entity, period, value) make the job fail.
 
     Plan: a single aggregation grouped by (entity, period), so Spark does one
-    shuffle with map-side partial aggregation (copies of a row collapse before
-    the shuffle). For every value and column it keeps min, max and the non-NULL
-    count; a key is consistent exactly when min equals max and the column is
-    either always or never NULL. ``name`` is pivoted too, so a name that differs
-    between values yields one row per name (a narrow explode, no second
-    shuffle). The guard sits in a filter so the optimizer cannot prune it.
+    shuffle, and copies of a row collapse before it. For every value it keeps
+    the smallest and the largest whole row; a key is consistent exactly when
+    the two are equal. ``name`` is pivoted too, so a name that differs between
+    values yields one row per name (a narrow explode, no second shuffle). The
+    guard sits in a filter so the optimizer cannot prune it.
     """
-    aggs: list[Column] = []
-    checks: list[Column] = []
-    tracked = [name] + list(measures)
-    for v in values:
-        hit = F.col(column) == F.lit(v)
-        n_rows = F.count(F.when(hit, F.lit(1)))
-        aggs.append(n_rows.alias(f"_n_{v}"))
-        for m in tracked:
-            x = F.when(hit, F.col(f"`{m}`"))
-            aggs += [F.min(x).alias(f"_lo_{m}_{v}"), F.max(x).alias(f"_hi_{m}_{v}"),
-                     F.count(x).alias(f"_nn_{m}_{v}")]
-    g = df.groupBy(entity, period).agg(*aggs)
-    for v in values:
-        n = F.col(f"_n_{v}")
-        for m in tracked:
-            lo, hi, nn = F.col(f"_lo_{m}_{v}"), F.col(f"_hi_{m}_{v}"), F.col(f"_nn_{m}_{v}")
-            checks.append((lo != hi) | ((nn > 0) & (nn < n)))
+    row = F.struct(*[F.col(f"`{c}`") for c in (name, *measures)])
+    hits = [F.when(F.col(column) == F.lit(v), row) for v in values]
+    g = df.groupBy(entity, period).agg(*[F.min(x).alias(f"_low{i}") for i, x in enumerate(hits)],
+                                       *[F.max(x).alias(f"_high{i}") for i, x in enumerate(hits)])
     conflict = F.lit(False)
-    for c in checks:
-        conflict = conflict | F.coalesce(c, F.lit(False))
+    for i in range(len(hits)):
+        conflict = conflict | ~F.col(f"_low{i}").eqNullSafe(F.col(f"_high{i}"))
     guarded = g.where(F.when(conflict, F.raise_error(F.concat(
         F.lit(f"pivot_wide: two different rows for one ({entity}, {period}, {column}) key: "),
         F.col(entity).cast("string"), F.lit(", "), F.col(period).cast("string"))))
         .otherwise(F.lit(True)))
     # Names per value; one output row per distinct non-NULL name.
-    name_of = {v: F.col(f"_lo_{name}_{v}") for v in values}
-    name_list = F.array_distinct(F.filter(F.array(*name_of.values()), lambda x: x.isNotNull()))
+    found = {v: F.col(f"_low{i}") for i, v in enumerate(values)}
+    name_list = F.array_distinct(F.filter(F.array(*[r[name] for r in found.values()]), lambda x: x.isNotNull()))
     exploded = guarded.withColumn("_name", F.explode(name_list))
     out = [F.col(entity), F.col("_name").alias(name), F.col(period)]
     for m in measures:
-        for v in values:
-            keep = name_of[v] == F.col("_name")
-            out.append(F.when(keep, F.col(f"_lo_{m}_{v}")).alias(f"{m}{sep}{v}"))
+        for v, r in found.items():
+            out.append(F.when(r[name] == F.col("_name"), r[m]).alias(f"{m}{sep}{v}"))
     return exploded.select(*out)
 
 

@@ -94,12 +94,14 @@ class CleanDeals:
     age_median: float | None
 
 
+def standard_rows(raw: DataFrame) -> DataFrame:
+    """Parsed standard contracts with well-formed amounts, before missing ages are filled."""
+    return filter_standard_deals(parsed_deals(raw).where(F.col("value_ok") & F.col("aav_ok")))
+
+
 def clean_deals(raw: DataFrame, approx_median: bool = False) -> CleanDeals:
     """Contracts to standard deals (see the module docstring, stage 1)."""
-    p = parsed_deals(raw)
-    good = p.where(F.col("value_ok") & F.col("aav_ok"))
-    kept = filter_standard_deals(good)
-    filled, m = impute_with_median(kept, "Age", approx=approx_median)
+    filled, m = impute_with_median(standard_rows(raw), "Age", approx=approx_median)
     return CleanDeals(filled.select(*DEAL_COLUMNS), quarantined_deals(raw), m)
 
 

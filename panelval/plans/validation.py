@@ -51,30 +51,54 @@ def row_checks(stats: DataFrame, teams: DataFrame) -> DataFrame:
     return tagged.withColumn("failed", failed).drop("_known")
 
 
-def validate(stats: DataFrame, teams: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """One row per check with its count of offending rows; offenders written to ``quarantine``.
+REPEAT_BLOCK = 1 << 16
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Every row ``times`` times. The copies are made in blocks on several tasks, so no task holds them all."""
+    blocks = rows.withColumn("_left", times).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_left") - 1) / REPEAT_BLOCK))))
+    size = F.least(F.lit(REPEAT_BLOCK), F.col("_left") - F.col("_block") * REPEAT_BLOCK).cast("int")
+    return (blocks.withColumn("_size", size).repartition("_block", *rows.columns[:3])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size"))))
+            .drop("_left", "_block", "_size", "_copy"))
+
+
+def _versions(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every different row with its ``_copies``, and the keys that have several different rows."""
+    copies = stats.groupBy(*stats.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    conflicting = (copies.groupBy(*STATS_KEY).agg(F.count(F.lit(1)).alias("_versions"))
+                   .where(F.col("_versions") > 1).select(*STATS_KEY))
+    return copies, conflicting
+
 
-    A quarantined row stands for ``copies`` offending rows: a row repeated exactly is written once.
+def offending_rows(tagged: DataFrame) -> DataFrame:
+    """``check`` and all columns of every offending row; ``tagged`` is the result of ``row_checks``.
+
+    A row listed n times is n - 1 exact repeats. Each different row of a
+    conflicting key comes once; other checks keep every copy.
     """
-    spark = stats.sparkSession
+    stats = tagged.drop("failed")
     cols = stats.columns
-    copies = stats.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    copies = copies.persist()
-    conflicting = (copies.groupBy(*STATS_KEY).agg(F.count("*").alias("_versions"))
-                   .where(F.col("_versions") > 1).select(*STATS_KEY))
+    copies, conflicting = _versions(stats)
+    named = lambda check: [F.lit(check).alias("check"), *cols]
+    failed = tagged.select(F.explode("failed").alias("check"), *cols)
+    extra = _repeated(copies.where(F.col("_copies") > 1), F.col("_copies") - 1).select(*named("exact_repeats"))
+    versions = copies.join(conflicting, list(STATS_KEY), "left_semi").select(*named("conflicting_keys"))
+    return failed.unionByName(extra).unionByName(versions)
+
+
+def validate(stats: DataFrame, teams: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """One row per check with its count of offending rows; offenders written to ``quarantine``."""
+    spark = stats.sparkSession
     tagged = row_checks(stats, teams)
     if quarantine:
-        row_bad = tagged.select(F.explode("failed").alias("check"), F.lit(1).cast("long").alias("copies"), *cols)
-        extra = (copies.where(F.col("_copies") > 1)
-                 .select(F.lit("exact_repeats").alias("check"), (F.col("_copies") - 1).alias("copies"), *cols))
-        conflict_rows = (stats.join(conflicting, list(STATS_KEY), "left_semi")
-                         .select(F.lit("conflicting_keys").alias("check"), F.lit(1).cast("long").alias("copies"), *cols))
-        row_bad.unionByName(extra).unionByName(conflict_rows).write.parquet(quarantine)
+        offending_rows(tagged).write.parquet(quarantine)
+    copies, conflicting = _versions(stats)
     counts = tagged.select(*[F.count_if(F.array_contains("failed", n)).alias(n)
                              for n in CHECKS[2:]]).first()
     repeats = copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0))).first()[0]
     n_conflict = conflicting.count()
-    copies.unpersist()
     rows = [("exact_repeats", int(repeats)), ("conflicting_keys", int(n_conflict))]
     rows += [(n, int(counts[n])) for n in CHECKS[2:]]
     return spark.createDataFrame(rows, "check string, rows bigint")

@@ -1,9 +1,9 @@
-"""Structured Streaming jobs: valuing new records and quarantining malformed deals as they arrive."""
+"""Structured Streaming jobs: valuing new records, and quarantining malformed deals and season statistics as they arrive."""
 
 from panelval.streaming.jobs import (
-    quarantine_stream, run_until_caught_up, stream_quarantined_deals, stream_valued_records,
-    valuation_stream,
+    quarantine_stream, run_until_caught_up, season_stats_stream, stream_quarantined_deals,
+    stream_quarantined_stats, stream_valued_records, valuation_stream,
 )
 
-__all__ = ["quarantine_stream", "run_until_caught_up", "stream_quarantined_deals",
-           "stream_valued_records", "valuation_stream"]
+__all__ = ["quarantine_stream", "run_until_caught_up", "season_stats_stream", "stream_quarantined_deals",
+           "stream_quarantined_stats", "stream_valued_records", "valuation_stream"]
