@@ -66,6 +66,7 @@ def candidate_models(features: Sequence[str], label: str, order_col: str = "row_
 
 
 ROWS_PER_PARTITION = 20_000
+SMALL_TABLE_PARTITIONS = 4
 
 
 def fit(estimator: Estimator, df: DataFrame, key: str = "row_id", partitions: int | None = None):
@@ -76,8 +77,8 @@ def fit(estimator: Estimator, df: DataFrame, key: str = "row_id", partitions: in
     """
     if not isinstance(estimator, Pipeline):
         return estimator.fit(df)
-    laid_out = stable_input(df, key, partitions or df.count() // ROWS_PER_PARTITION + 1).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    parts = partitions or max(SMALL_TABLE_PARTITIONS, df.count() // ROWS_PER_PARTITION + 1)
+    laid_out = stable_input(df, key, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(laid_out)
     finally:

@@ -226,6 +226,7 @@ def refit_best(spark: SparkSession, base_dir: str, n_iter: int = 50, k: int = 7)
 # ---------------------------------------------------------------- the saved holdout model
 
 SAVED_MODELS = {
+    "valuation": lambda: boosted_trees(S.LABEL, rounds=100, seed=SEED),
     "boosting": lambda: boosted_trees(S.LABEL, seed=SEED),
     "forest": lambda: ForestSettings().estimator(S.LABEL, SEED),
 }
@@ -241,7 +242,7 @@ class _Holdout:
         return holdout_model(self.md, self.kind)
 
 
-def holdout_model(md: ModelData, kind: str = "boosting"):
+def holdout_model(md: ModelData, kind: str = "valuation"):
     """The pipeline of ``kind`` fitted on the 80% part, once per application."""
     key = ("holdout_model", kind)
     if key not in md.extras:
@@ -249,7 +250,7 @@ def holdout_model(md: ModelData, kind: str = "boosting"):
     return md.extras[key]
 
 
-def saved_model_path(md: ModelData, kind: str = "boosting") -> str:
+def saved_model_path(md: ModelData, kind: str = "valuation") -> str:
     """Folder of the saved holdout model with everything that scoring needs; written once per application."""
     key = ("saved_model_path", kind)
     if key not in md.extras:
@@ -260,7 +261,7 @@ def saved_model_path(md: ModelData, kind: str = "boosting") -> str:
     return md.extras[key]
 
 
-def saved_model(spark: SparkSession, base_dir: str, kind: str = "boosting") -> ValuationModel:
+def saved_model(spark: SparkSession, base_dir: str, kind: str = "valuation") -> ValuationModel:
     """The saved valuation model of ``base_dir``, loaded from its folder."""
     return load_model(spark, saved_model_path(model_data(spark, base_dir), kind))
 
@@ -282,7 +283,7 @@ def compare_reloaded(md: ModelData, fitted, path: str) -> DataFrame:
     return before.join(reloaded, "row_number").orderBy("row_number")
 
 
-def save_reload(spark: SparkSession, base_dir: str, kind: str = "boosting") -> DataFrame:
+def save_reload(spark: SparkSession, base_dir: str, kind: str = "valuation") -> DataFrame:
     """Score every training row with the fitted model and with its saved copy loaded in a new session."""
     md = model_data(spark, base_dir)
     return compare_reloaded(md, holdout_model(md, kind), saved_model_path(md, kind))
