@@ -157,3 +157,20 @@ def decode(tokens: Column, tokenizer: str) -> Column:
                             dtype=object)
 
     return unpack(tokens)
+
+
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """``struct<tokens, decoded>``: packed token ids of whole texts, and the texts that they decode to.
+
+    One function does both, so a task needs one Python process and each text crosses over once.
+    Null and empty texts give empty values.
+    """
+
+    @F.pandas_udf("tokens binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(SparkFiles.get(tokenizer))
+        for texts in batches:
+            coded = ((np.array(ids, "<u4").tobytes(), codec.decode(ids)) for ids in map(codec.encode, texts))
+            yield pd.DataFrame(coded, columns=["tokens", "decoded"], dtype=object)
+
+    return both(text)

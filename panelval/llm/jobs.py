@@ -79,10 +79,10 @@ def token_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataF
     """The rows with ``text`` replaced by its token count and digests."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     name = bpe.ship_tokenizer(docs.sparkSession, path)
-    encoded = docs.withColumn("tokens", bpe.encode(F.col("text"), name)).drop("text")
-    return (encoded.withColumn("decoded", bpe.decode(F.col("tokens"), name))
-            .withColumns({"n_tokens": (F.octet_length("tokens") / 4).cast("long"), "ids_sha256": F.sha2("tokens", 256),
-                          "decoded_sha256": F.sha2("decoded", 256)}).drop("tokens", "decoded"))
+    coded = docs.withColumn("coded", bpe.round_trip(F.col("text"), name)).drop("text")
+    return coded.withColumns({"n_tokens": (F.octet_length("coded.tokens") / 4).cast("long"),
+                              "ids_sha256": F.sha2("coded.tokens", 256),
+                              "decoded_sha256": F.sha2("coded.decoded", 256)}).drop("coded")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,9 +75,10 @@ def test_tokens_equal_the_tokenizer_library(spark):
     name = bpe.ship_tokenizer(spark, path)
     docs = spark.createDataFrame([(t,) for t in [None, *texts[:9]]], "text string")
     got = docs.select("text", bpe.encode(F.col("text"), name).alias("t")).withColumn("back", bpe.decode(F.col("t"), name))
+    got = got.withColumn("both", bpe.round_trip(F.col("text"), name))
     for r in got.collect():
         assert [*struct.unpack(f"<{len(r.t) // 4}I", r.t)] == library.encode(r.text or "", add_special_tokens=False).ids
-        assert r.back == (r.text or "")
+        assert r.back == (r.text or "") and tuple(r.both) == (r.t, r.back)
 
 
 def test_chat_log_folds_and_reads_back(spark):
