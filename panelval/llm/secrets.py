@@ -34,7 +34,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT_WORDS = ("passw", "secret", "token", "key", "auth", "bearer", "credential", "signature")
 _CONTEXT = re.compile("|".join(_CONTEXT_WORDS), re.ASCII | re.IGNORECASE)
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
 _IDENTIFIER = re.compile(r"[A-Za-z_]{3,}")
 
 Span = tuple[int, int, str]
@@ -77,9 +77,9 @@ def find_spans(text: str | None, compressor: zstd.ZstdCompressor, min_novelty: f
 
 
 def learn_identifiers(docs: DataFrame, text_col: str = "text", texts: int = 256) -> bytes:
-    """A dictionary of the words and names in a bounded sample of texts; strings with digits stay out."""
+    """A dictionary of the words and names in a bounded sample of texts; long strings with digits stay out."""
     sample = sample_texts(docs, text_col, per_class=texts)
-    words = (w for t in sample.get("", []) for w in _IDENTIFIER.findall(t))
+    words = (w for t in sample.get("", []) for w in _IDENTIFIER.findall(_CANDIDATE.sub(" ", t)))
     return " ".join(dict.fromkeys(words)).encode()[-DICTIONARY_BYTES:]
 
 

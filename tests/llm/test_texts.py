@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import struct
 
 import pytest
@@ -56,6 +57,19 @@ def test_secret_spans(spark):
     assert clean[0] == "é [SECRET] x" and clean[7] == "[SECRET]" and clean[1] == "Token='abc'" and clean[12] is None
 
 
+def test_secrets_in_assignments(spark):
+    # All credentials here are random characters, made up for the test.
+    rng = random.Random(3)
+    make = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n - 1)) + "7"
+    texts, clean = [], []
+    for before, after in (("aws_secret_access_key=", "\nREGION=x"), ("AUTH_KEY=", ""), ("http://a.org/?signature=", "&page=2")):
+        texts.append(before + make(40) + after)
+        clean.append(before + "[SECRET]" + after)
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = [r.text for r in secrets.redact_secrets(docs).orderBy("id").collect()]
+    assert got == clean
+
+
 def test_tokens_equal_the_tokenizer_library(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
