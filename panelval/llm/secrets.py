@@ -2,9 +2,11 @@
 
 Known shapes are assignments to a secret's name, access keys and long hex
 strings. Further candidates are long strings of letters and digits close behind
-a sensitive word. Each is compressed together with its surroundings, with a
-zstandard dictionary of ordinary identifiers. An identifier or a repeated string
-adds few bytes; a random key adds nearly its own length.
+a sensitive word or behind another secret, so the lines of a key block and the
+parts of a dotted token are followed to their end. Each is compressed together
+with its surroundings, with a zstandard dictionary of ordinary identifiers. An
+identifier or a repeated string adds few bytes; a random key adds nearly its own
+length.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT_WORDS = ("passw", "secret", "token", "key", "auth", "bearer", "credential", "signature")
 _CONTEXT = re.compile("|".join(_CONTEXT_WORDS), re.ASCII | re.IGNORECASE)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[\s\\]+([A-Za-z0-9+/_-]+={0,2})")
+_BLOCK_CLOSES = re.compile(r"[\s\\]+n?-----END")
 _IDENTIFIER = re.compile(r"[A-Za-z_]{3,}")
 
 Span = tuple[int, int, str]
@@ -55,23 +59,47 @@ def novelty(candidate: str, surrounding: str, compressor: zstd.ZstdCompressor) -
     return (len(compressor.compress(around + candidate.encode())) - len(compressor.compress(around))) / len(candidate)
 
 
+def _block_end(text: str, start: int, end: int) -> int:
+    """Where a block of lines as long as ``text[start:end]`` ends; only the one before a closing mark may be shorter."""
+    length = end - start
+    while (m := _NEXT_LINE.match(text, end)) and (len(m[1]) == length or _BLOCK_CLOSES.match(text, m.end())):
+        end = m.end()
+    return end
+
+
+def _novel_spans(text: str, known: list[Span], compressor: zstd.ZstdCompressor, min_novelty: float) -> Iterator[Span]:
+    """Candidates that do not compress, in reach of a sensitive word, a secret or an earlier part of a dotted token."""
+    words, known = [m.end() for m in _CONTEXT.finditer(text)], sorted(known)
+    near, done, w, k = -CONTEXT_CHARS - 1, 0, 0, 0
+    for m in _CANDIDATE.finditer(text, words[0]) if words else ():
+        a, b = m.span()
+        while w < len(words) and words[w] <= a:
+            near, w = max(near, words[w]), w + 1
+        while k < len(known) and known[k][0] < b:
+            done, k = max(done, known[k][1]), k + 1
+        if a > near + CONTEXT_CHARS:
+            continue
+        if a < done:
+            near = max(near, done)
+            continue
+        end = _block_end(text, a, b)
+        if k < len(known) and known[k][0] < end:
+            end = b
+        around = text[max(0, a - SURROUNDING_CHARS):a] + text[end:end + SURROUNDING_CHARS]
+        if novelty(text[a:end], around, compressor) >= min_novelty:
+            yield a, end, NOVEL_KIND
+            near = done = end
+        elif text.startswith(".", b):
+            near = b
+
+
 def find_spans(text: str | None, compressor: zstd.ZstdCompressor, min_novelty: float = MIN_NOVELTY) -> list[Span]:
     """All spans of one text, ordered by start and then by kind."""
     if not text:
         return []
-    spans, seen = base_spans(text), set()
-    lowered = text.lower()
-    for word in _CONTEXT.finditer(text) if any(w in lowered for w in _CONTEXT_WORDS) else ():
-        for m in _CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + CONTEXT_CHARS:
-                break
-            a, b = m.span()
-            if a in seen or any(a < e and s < b for s, e, _ in spans):
-                continue
-            seen.add(a)
-            around = text[max(0, a - SURROUNDING_CHARS):a] + text[b:b + SURROUNDING_CHARS]
-            if novelty(m[0], around, compressor) >= min_novelty:
-                spans.append((a, b, NOVEL_KIND))
+    spans, lowered = base_spans(text), text.lower()
+    if any(w in lowered for w in _CONTEXT_WORDS):
+        spans += [*_novel_spans(text, spans, compressor, min_novelty)]
     order = (*BASE_KINDS, NOVEL_KIND)
     return sorted(spans, key=lambda s: (s[0], order.index(s[2])))
 

@@ -57,7 +57,7 @@ def test_secret_spans(spark):
     assert clean[0] == "é [SECRET] x" and clean[7] == "[SECRET]" and clean[1] == "Token='abc'" and clean[12] is None
 
 
-def test_secrets_in_assignments(spark):
+def test_secrets_in_assignments_and_of_several_parts(spark):
     # All credentials here are random characters, made up for the test.
     rng = random.Random(3)
     make = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n - 1)) + "7"
@@ -65,9 +65,19 @@ def test_secrets_in_assignments(spark):
     for before, after in (("aws_secret_access_key=", "\nREGION=x"), ("AUTH_KEY=", ""), ("http://a.org/?signature=", "&page=2")):
         texts.append(before + make(40) + after)
         clean.append(before + "[SECRET]" + after)
+    for newline in ("\n", "\\n"):
+        for last in ("Qk9=", make(30), make(64)):
+            lines = [make(64) for _ in range(25)] + [last]
+            texts.append(newline.join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----", "bye"]))
+            clean.append(None)
+    texts.append(f"Authorization: Bearer {make(36)}.{make(90)}.{make(43)} was sent")
+    clean.append("Authorization: Bearer [SECRET].[SECRET].[SECRET] was sent")
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     got = [r.text for r in secrets.redact_secrets(docs).orderBy("id").collect()]
-    assert got == clean
+    for text, found, want in zip(texts, got, clean):
+        if want is None:
+            found, want = found.replace("\\n", "\n").replace("\\", "\n"), "-----BEGIN RSA PRIVATE KEY-----\n[SECRET]\n-----END RSA PRIVATE KEY-----\nbye"
+        assert found == want, text
 
 
 def test_tokens_equal_the_tokenizer_library(spark):
