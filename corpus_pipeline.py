@@ -19,10 +19,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, radius=4)
-    kept = groups.where("id = component").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """Keep one row of each group of near-duplicates: the one with the smallest id, null ids last.
+
+    Rows are told apart by a number of their own, since ids may be null or repeated. They are
+    written with it first, because numbering them again could give other numbers.
+    """
+    path = f"{run_folder(spark, 'numbered_documents')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows, "_row", shingle_words=4, radius=4).select(F.col("id").alias("_row"), "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component")
+            .agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
