@@ -47,8 +47,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of the final texts."""
-    return jobs.token_digests(docs)
+    """Token ids of the final texts, packed as little-endian unsigned 32-bit integers, and their count."""
+    return jobs.tokenized(docs)
 
 
 STAGES = [("language", identify_language), ("near_duplicates", drop_near_duplicates), ("secrets", redact_secrets),

@@ -75,10 +75,21 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str |
     return token_digests(docs.select("doc_id", "text"), tokenizer_folder)
 
 
+def _tokenizer(spark: SparkSession, tokenizer_folder: str | None) -> str:
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return bpe.ship_tokenizer(spark, path)
+
+
+def tokenized(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The rows with ``text`` replaced by its packed token ids and their count."""
+    name = _tokenizer(docs.sparkSession, tokenizer_folder)
+    coded = docs.withColumn("tokens", bpe.encode(F.col("text"), name)).drop("text")
+    return coded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+
+
 def token_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The rows with ``text`` replaced by its token count and digests."""
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    name = bpe.ship_tokenizer(docs.sparkSession, path)
+    name = _tokenizer(docs.sparkSession, tokenizer_folder)
     coded = docs.withColumn("coded", bpe.round_trip(F.col("text"), name)).drop("text")
     return coded.withColumns({"n_tokens": (F.octet_length("coded.tokens") / 4).cast("long"),
                               "ids_sha256": F.sha2("coded.tokens", 256),

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+import struct
+
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -23,3 +28,14 @@ def test_one_row_stays_of_each_group_of_near_duplicates(spark):
     got = sorted(((r.doc_id or 0, r.text) for r in kept.collect()))
     assert got == sorted([(0, c), (1, a), (2, d), (0, e), (3, f), (3, "other " + b)])
     assert corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows).where("false"), "").count() == 0
+
+
+def test_last_stage_keeps_the_token_ids(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = {1: "The river ran under the stone bridge.", 2: "", 3: "über  straße\n"}
+    for r in corpus_pipeline.tokenize(spark, documents(spark, texts.items()), "").collect():
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert [*struct.unpack(f"<{r.n_tokens}I", r.tokens)] == ids
