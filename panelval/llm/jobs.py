@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelval.llm import (bpe, chat, language, linkgraph, mixing, passages, search, secrets, simhash,
+from panelval.llm import (alignment, audit, bpe, chat, contamination, language, linkgraph, mixing, passages, quality, search, secrets, simhash,
                           vectors)
+from panelval.llm.joins import join_grouped
 from panelval.sources import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 DOMAIN_WEIGHTS = {"clean": 0.8, "rough": 0.15, "toxic": 0.05}
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -118,6 +120,40 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_products(table, F.col("id") % 100 == 0, 10).withColumnRenamed("id", "vec_id")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of every order."""
+    docs = read(spark, folder, "documents")
+    failures = quality.text_failures(F.col("text"))
+    judged = docs.select("doc_id", F.col("source").alias("part"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
+                         *[fails.alias(name) for name, fails in failures.items()])
+    labels = (read(spark, folder, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    rows = join_grouped(quality.mark_later_copies(judged, "digest", "doc_id", "E"), labels, ["doc_id"], "left")
+    return audit.audit_filters(rows, {name: F.col(name) for name in "ABCDE"}, F.col("part"),
+                               {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of ten words or more of the test items, and of which items."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.find_items(docs, read(spark, folder, "benchmark"), window_words=10)
+    hits = contamination.hit_words(F.col("found"))
+    return found.select("doc_id", "found.n_words", hits.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual those links are."""
+    names = [bpe.ship_tokenizer(spark, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], file))
+             for file in (TOKENIZER_FILE, PIECE_FILE)]
+    docs = read(spark, folder, "documents")
+    aligned = docs.select("doc_id", alignment.align(F.col("text"), *names).alias("a")).select(
+        "doc_id", "a.n_left", "a.n_right", "a.n_groups", "a.links", "a.link_counts",
+        F.when(F.col("a.n_groups") > 0, F.sha2("a.groups", 256)).otherwise("").alias("groups_sha256"))
+    return alignment.score_links(aligned).select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"),
+                                                 "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def formatted_conversations(log: DataFrame) -> DataFrame:
     """Digests of every conversation in an event log, read back from its formatted text."""
     text = chat.render(chat.fold_events(log)).select("conv_id", chat.formatted(F.col("segments")).alias("formatted"),
