@@ -167,20 +167,18 @@ def align(text: Column, left: str, right: str) -> Column:
     @F.pandas_udf(_ALIGNED)
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         a, b, names = _tokenizers(SparkFiles.get(left), SparkFiles.get(right))
-        for texts in batches:
-            rows = []
-            for chunk in text_chunks([pd.DataFrame({"text": texts})]):
-                values = [t or "" for t in chunk["text"]]
-                right_ids = b.tokens(values)
-                exact = [k for k, (t, ids) in enumerate(zip(values, right_ids)) if t and b.spell(ids) == (" " + t).encode()]
-                out = [(0, 0, 0, "", [], [])] * len(values)
-                if exact:
-                    found = Alignment(a.tokens([values[k] for k in exact]), [right_ids[k] for k in exact], a.width, b.width)
-                    columns = (found.count_left.tolist(), found.count_right.tolist(), found.group_counts().tolist(),
-                               found.written(names), *found.links())
-                    for k, row in zip(exact, zip(*columns)):
-                        out[k] = row
-                rows += out
+        # Results are several times as large as the texts, so each chunk's are handed over at once.
+        for chunk in text_chunks(pd.DataFrame({"text": texts}) for texts in batches):
+            values = [t or "" for t in chunk["text"]]
+            right_ids = b.tokens(values)
+            exact = [k for k, (t, ids) in enumerate(zip(values, right_ids)) if t and b.spell(ids) == (" " + t).encode()]
+            rows = [(0, 0, 0, "", [], [])] * len(values)
+            if exact:
+                found = Alignment(a.tokens([values[k] for k in exact]), [right_ids[k] for k in exact], a.width, b.width)
+                columns = (found.count_left.tolist(), found.count_right.tolist(), found.group_counts().tolist(),
+                           found.written(names), *found.links())
+                for k, row in zip(exact, zip(*columns)):
+                    rows[k] = row
             yield pd.DataFrame(rows, columns=["n_left", "n_right", "n_groups", "groups", "links", "link_counts"])
 
     return aligned(text)

@@ -37,21 +37,22 @@ def fold_events(log: DataFrame) -> DataFrame:
     """``conv_id, turn, role, text``: the final messages of a log.
 
     ``log`` holds ``conv_id, seq, turn, kind, role, text``. Events apply in order
-    of ``seq``; those of equal ``seq`` in order of kind, role and text. A turn's
+    of ``seq``; those of equal ``seq`` in order of kind, role and text, so that an
+    edit replaces a delta of its own ``seq``. Repeated events apply once. A turn's
     role is the last one that any of its events names. Null texts and roles are
     empty. Turns whose events were all cleared are left out.
     """
     is_reset = F.col("kind").isin("edit", "regenerate")
     event = F.struct("seq", "kind", "role", "text")
     turns = (log.repartition("conv_id").groupBy("conv_id", "turn")
-             .agg(F.sort_array(F.collect_list(event)).alias("events"),
-                  F.max(F.when(is_reset, F.col("seq"))).alias("reset"),
-                  F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).alias("cleared")))
-    so_far = Window.partitionBy("conv_id").orderBy("turn")
-    start = F.greatest("reset", F.max("cleared").over(so_far))
-    live = F.filter("events", lambda e: F.col("start").isNull() | (e["seq"] >= F.col("start")))
+             .agg(F.sort_array(F.collect_set(event)).alias("events"),
+                  F.max(F.when(is_reset, event)).alias("reset"),
+                  F.max(F.when(F.col("kind") == "regenerate", event)).alias("cleared")))
+    earlier = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    live = F.filter("events", lambda e: (F.col("reset").isNull() | (e >= F.col("reset")))
+                    & (F.col("gone").isNull() | (e > F.col("gone"))))
     named = F.filter("events", lambda e: e["role"].isNotNull())
-    return (turns.withColumn("start", start).withColumn("live", live).where(F.size("live") > 0)
+    return (turns.withColumn("gone", F.max("cleared").over(earlier)).withColumn("live", live).where(F.size("live") > 0)
             .select("conv_id", "turn", F.coalesce(F.try_element_at(named, F.lit(-1))["role"], F.lit("")).alias("role"),
                     F.array_join(F.transform("live", lambda e: F.coalesce(e["text"], F.lit(""))), "").alias("text")))
 

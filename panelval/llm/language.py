@@ -21,7 +21,7 @@ from panelval.llm.samples import sample_texts
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 1 << 17
 BLOCK_BYTES = 1024
-MIN_SCORE = 0.002
+MIN_SCORE = 0.02
 
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -33,10 +33,15 @@ def _plain(text: str) -> bytes:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    per_language: int = 256) -> dict[str, bytes]:
-    """One dictionary per label, from a bounded sample of up to ``per_language`` texts each."""
+                    per_language: int = 256, dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
+    """One dictionary per label, from a bounded sample of the labelled texts.
+
+    The sample holds the first 4,096 characters of up to ``per_language`` texts
+    of each label; of those, a dictionary takes the last ``dictionary_bytes``.
+    The texts that are later judged are never cut.
+    """
     samples = sample_texts(labelled, text_col, lang_col, per_language)
-    return {lang: b" ".join(map(_plain, texts))[-DICTIONARY_BYTES:] for lang, texts in samples.items()}
+    return {lang: b" ".join(map(_plain, texts))[-dictionary_bytes:] for lang, texts in samples.items()}
 
 
 def _compressors(dictionaries: dict[str, bytes]) -> list[tuple[str, zstd.ZstdCompressor]]:

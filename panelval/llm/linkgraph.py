@@ -15,7 +15,7 @@ from panelval.config import work_root
 from panelval.llm.joins import join_grouped
 
 DAMPING = 0.85
-ROUNDS = 12
+TOLERANCE = 1e-5
 ROUNDS_PER_CHECKPOINT = 4
 BLOCK_SHARE = 0.5
 
@@ -58,7 +58,7 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host, trust, distrust`` after a fixed number of rounds.
+    """``host, trust, distrust``, once no new host is reached and all scores together change by less than TOLERANCE.
 
     ``links`` holds ``source, target`` (repeats add weight), ``seeds`` holds
     ``host, trust, distrust`` weights of any scale, one row per host. Each kind's
@@ -78,14 +78,19 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     out = both.groupBy("kind", "host").agg(F.sum("weight").alias("out"))
     edges = (join_grouped(both, out, ["kind", "host"])
              .select("kind", "host", "next", (F.col("weight") / F.col("out")).alias("share")).checkpoint())
-    ranks = start.select("kind", "host", F.col("seed").alias("rank"))
-    for done in range(1, ROUNDS + 1):
-        moved = (join_grouped(edges, ranks, ["kind", "host"])
-                 .select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")))
-        seeded = start.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
-        ranks = moved.unionByName(seeded).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if done % ROUNDS_PER_CHECKPOINT == 0:
-            ranks = ranks.checkpoint()
+    seeded = start.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
+    ranks, settled = seeded, False
+    while not settled:
+        before = ranks
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            moved = (join_grouped(edges, ranks, ["kind", "host"])
+                     .select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")))
+            ranks = moved.unionByName(seeded).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        change = (ranks.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host")
+                  .agg(F.sum("rank").alias("gap"), F.count(F.lit(1)).alias("seen"))
+                  .agg(F.sum(F.abs("gap")).alias("gap"), F.count_if(F.col("seen") == 1).alias("new")).first())
+        settled = not change["new"] and (change["gap"] or 0) < TOLERANCE
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
     return ranks.groupBy("host").agg(of(1).alias("trust"), of(-1).alias("distrust"))
 

@@ -7,13 +7,14 @@ expected number of words per domain meets its target share.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,13 +61,19 @@ class DomainClassifier:
 
         Rows of other domains are ignored. Domains without any row get probability 0.
         """
-        @F.udf(VectorUDT())
-        def vector(text):
-            _, _, feature, value = text_features([text])
-            return SparseVector(HASHED_WORDS + 2, feature, value)
-
-        rows = (labelled.where(F.col(domain_col).isin(domains)).select(F.col(domain_col).alias("domain"), text_col)
-                .repartition(FIT_PARTITIONS).select("domain", vector(text_col).alias("features")).persist())
+        @F.pandas_udf("words array<string>, marks double, capitals double")
+        def described(texts: pd.Series) -> pd.DataFrame:
+            rows = []
+            for text in texts:
+                _, _, feature, value = text_features([text])
+                rows.append(([*map(str, feature[:-2].tolist())], *value[-2:].tolist()))
+            return pd.DataFrame(rows, columns=["words", "marks", "capitals"])
+
+        words = CountVectorizerModel.from_vocabulary([*map(str, range(HASHED_WORDS))], "words", "present", binary=True)
+        features = VectorAssembler(inputCols=["present", "marks", "capitals"], outputCol="features")
+        found = (labelled.where(F.col(domain_col).isin(domains)).select(F.col(domain_col).alias("domain"), text_col)
+                 .repartition(FIT_PARTITIONS).select("domain", described(text_col).alias("found")).select("domain", "found.*"))
+        rows = features.transform(words.transform(found)).select("domain", "features").persist()
         try:
             present = {r[0] for r in rows.select("domain").distinct().collect()}
             known = [k for k, d in enumerate(domains) if d in present]
@@ -121,7 +128,8 @@ def fit_rates(scored: DataFrame, weights: list[float]) -> list[np.ndarray]:
     sum over all documents; only domain totals and their small Gram matrix reach
     the driver. The gradient is scaled by that matrix, so few steps are needed,
     and a step that does not narrow the gap is halved. Targets that no mix of the
-    documents can meet are approached in the least-squares sense.
+    documents can meet are approached in the least-squares sense, with a warning
+    that says how far off they stay.
     """
     work_root(scored.sparkSession)
     size, share = len(weights), np.array(weights, float) / sum(weights)
@@ -149,6 +157,8 @@ def fit_rates(scored: DataFrame, weights: list[float]) -> list[np.ndarray]:
             continue
         best = error
         steps.append(np.linalg.pinv(np.array(row[size + 1:], float).reshape(size, size), rcond=1e-9) @ gap)
+    if error >= TOLERANCE:
+        warnings.warn(f"the mix misses its targets by {best:.2%} of all words", stacklevel=2)
     return steps
 
 
@@ -183,4 +193,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, domain: Column, id_col:
     """``text, domain`` of at most ``rows`` labelled documents, the same ones on every run."""
     chosen = (labels.select(F.col(id_col).alias("_id"), domain.alias("domain")).where("domain is not null")
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    return docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select("text", "domain")
+    texts = docs.select(F.col(id_col).alias("_id"), "text")
+    return texts.join(F.broadcast(chosen), "_id").select("text", "domain")

@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Every row is returned once. Texts without words share fingerprint 0 and link
     like others. Repeated ids are judged row by row; rows with a null id get the
-    component of their fingerprint. An empty table gives an empty result.
+    component of their fingerprint, which is null when no row with an id has it. An empty table gives an empty result.
     """
     work_root(docs.sparkSession)
     marks = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
@@ -201,4 +201,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = connected_components(link_fingerprints(prints.where("rep is not null"), radius))
     named = (prints.join(linked, prints["rep"] == linked["node"], "left")
              .select("fingerprint", F.coalesce("component", "rep").alias("component")))
-    return marks.join(named, "fingerprint").select("id", "fingerprint", "component")
+    return join_grouped(marks, named, ["fingerprint"]).select("id", "fingerprint", "component")

@@ -122,6 +122,36 @@ def test_chat_log_folds_and_reads_back(spark):
     assert chat.render(chat.fold_events(frame.where("false"))).count() == 0
 
 
+def folded(log: list[tuple]) -> dict:
+    """The final messages of a log, applying one event after the other."""
+    turns: dict = {}
+    for conv, seq, turn, kind, role, text in sorted(set(log), key=lambda e: (e[0], e[1], e[3], e[4] or "", e[5] or "", -e[2])):
+        if kind == "regenerate":
+            for key in [k for k in turns if k[0] == conv and k[1] >= turn]:
+                turns[key] = None
+        old = turns.get((conv, turn)) or ""
+        turns[conv, turn] = (text or "") if kind != "delta" else old + (text or "")
+    return {key: text for key, text in turns.items() if text is not None}
+
+
+def test_chat_logs_fold_like_applying_events_one_by_one(spark):
+    rng = random.Random(6)
+    log = [(1, 7, 0, "edit", "user", "y"), (1, 7, 0, "edit", "user", "y"), (2, 1, 0, "delta", "user", "x"), (2, 1, 0, "edit", "user", "y")]
+    for conv in range(3, 40):
+        log += [(conv, rng.randrange(12), rng.randrange(4), *rng.choice(
+            [("delta", "user", rng.choice("abc")), ("edit", "user", rng.choice("de")), ("regenerate", "user", None)]))
+            for _ in range(rng.randrange(15))]
+    frame = spark.createDataFrame(log + rng.sample(log, 30), "conv_id long, seq long, turn long, kind string, role string, text string")
+    assert {(r.conv_id, r.turn): r.text for r in chat.fold_events(frame).collect()} == folded(log)
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    chain = spark.createDataFrame([(f"h{k}", f"h{k + 1}") for k in range(20)], "source string, target string")
+    pages = spark.createDataFrame([(k, f"http://h{k}/") for k in range(21)], "page_id long, url string")
+    judged = linkgraph.judge_urls(pages, chain, {"h20/": "block"}).collect()
+    assert {r.verdict for r in judged} == {"block"} and min(r.distrust for r in judged) > 0
+
+
 def test_url_rules_and_link_verdicts(spark):
     urls = ["http://A.Good.org/x", "http://bad.net/x?y", "http://bad.net", "http://ok.example.net/en/1", "x", None, "",
             "http://farm.com/", "http://fan.com/#a", "http://lonely.com/a://b", "http://notnet/x", "HTTP://É.NET/a b"]
