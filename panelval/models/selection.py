@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelval.models.baselines import MeanBaseline, MedianBaseline
+from panelval.models.ensembles import Boosting, Ensemble, Forest, SharedRows, TreeRegressor
+from panelval.models.growing import GrowthLimits
 from panelval.models.linear import LassoCV, LeastSquares, RidgeLOO
 from panelval.models.metrics import metrics_dict, regression_metrics
 from panelval.models.trees import (
@@ -42,16 +44,35 @@ class ForestSettings:
     min_impurity_decrease: float = 0.0
     bootstrap: bool = True
 
+    def ensemble(self, features: int, seed: int = 42) -> Forest:
+        """The same settings for trees grown on shared rows; ``features`` is their number."""
+        share = {"all": 1.0, "sqrt": features ** -0.5}.get(self.feature_subset) or float(self.feature_subset)
+        return Forest(self.num_trees, GrowthLimits(self.max_depth, self.min_leaf, self.min_impurity_decrease, share),
+                      self.row_sample or 1.0, seed)
+
+    def regressor(self, features: Sequence[str], label: str, seed: int = 42) -> TreeRegressor:
+        """An estimator over named columns for tables of any size."""
+        return TreeRegressor(self.ensemble(len(features), seed), features, label,
+                             lambda df: fit(assembled(features, self.estimator(label, seed)), df))
+
     def estimator(self, label: str, seed: int = 42):
+        """The MLlib forest for tables that are too large to share."""
         return random_forest(label, trees=self.num_trees, max_depth=self.max_depth, seed=seed,
                              feature_subset=self.feature_subset, min_leaf=self.min_leaf,
                              row_sample=self.row_sample, min_info_gain=self.min_impurity_decrease,
                              bootstrap=self.bootstrap)
 
 
+def boosting_regressor(features: Sequence[str], label: str, boosting: Boosting | None = None) -> TreeRegressor:
+    """Boosted trees over named columns for tables of any size."""
+    b = boosting or Boosting()
+    return TreeRegressor(b, features, label, lambda df: fit(assembled(features, boosted_trees(
+        label, b.trees, b.rate, b.limits.max_depth, b.row_sample, b.column_sample, b.seed)), df))
+
+
 def candidate_models(features: Sequence[str], label: str, order_col: str = "row_id",
                      forest: ForestSettings | None = None,
-                     boosting: Mapping | None = None) -> dict[str, Estimator]:
+                     boosting: Boosting | None = None) -> dict[str, Estimator]:
     """The seven regressors compared by the leaderboards, by name."""
     forest = forest or ForestSettings()
     return {
@@ -60,8 +81,8 @@ def candidate_models(features: Sequence[str], label: str, order_col: str = "row_
         "LinearRegression": LeastSquares(featureCols=list(features), labelCol=label),
         "Ridge": RidgeLOO(featureCols=list(features), labelCol=label),
         "Lasso": LassoCV(featureCols=list(features), labelCol=label, orderCol=order_col),
-        "RandomForest": assembled(features, forest.estimator(label)),
-        "XGBoost": assembled(features, boosted_trees(label, **dict(boosting or {}))),
+        "RandomForest": forest.regressor(features, label),
+        "XGBoost": boosting_regressor(features, label, boosting),
     }
 
 
@@ -110,13 +131,31 @@ def fold_scores(est: Estimator, df: DataFrame, label: str, fold_col: str, k: int
     return scores
 
 
+def ensemble_fold_scores(rows: SharedRows, wanted: Sequence[tuple[Ensemble, str, int]]) -> list[float]:
+    """R2 of each ensemble on one fold after a fit on all others; ``wanted`` lists (ensemble, fold column, fold).
+
+    All trees of all fits are grown in one job. Held-out rows only take part in
+    finding the bins of the features.
+    """
+    held = rows.predict_others([(e, *rows.except_for(column, fold)) for e, column, fold in wanted])
+    found = {r["fit"]: r["R2"] for r in regression_metrics(held, "label", "prediction", by=["fit"]).collect()}
+    return [float(found[k]) for k in range(len(wanted))]
+
+
 def cv_scores(models: Mapping[str, Estimator], df: DataFrame, label: str, fold_col: str,
               k: int) -> DataFrame:
     """``Model, Mean_R2, Std_R2 (population), Scores`` per model, best mean first."""
     spark = df.sparkSession
+    trees = {name: est for name, est in models.items() if isinstance(est, TreeRegressor)}
+    scores = {}
+    if trees and SharedRows.fits(df.count(), max(len(est.features) for est in trees.values())):
+        first = next(iter(trees.values()))
+        shared = SharedRows(df, first.features, label, first.key, [fold_col])
+        found = ensemble_fold_scores(shared, [(est.ensemble, fold_col, f) for est in trees.values() for f in range(k)])
+        scores = {name: found[i * k:(i + 1) * k] for i, name in enumerate(trees)}
     rows = []
     for name, est in models.items():
-        s = fold_scores(est, df, label, fold_col, k)
+        s = scores.get(name) or fold_scores(est, df, label, fold_col, k)
         rows.append((name, float(np.mean(s)), float(np.std(s)), s))
     out = spark.createDataFrame(rows, "Model string, Mean_R2 double, Std_R2 double, Scores array<double>")
     return out.orderBy(F.desc("Mean_R2"), "Model")
@@ -183,17 +222,21 @@ def random_search(df: DataFrame, features: Sequence[str], label: str, fold_col:
     spark = df.sparkSession
     cands = sample_candidates(n_iter, seed, space)
     done = _finished(spark, score_folder)
+    shared = SharedRows(df, features, label, "row_id", [fold_col]) if SharedRows.fits(df.count(), len(features)) else None
     for i, c in enumerate(cands):
-        est = assembled(features, c.estimator(label, seed))
-        for f in range(k):
-            if (i, f) in done:
+        left = [f for f in range(k) if (i, f) not in done]
+        for some in [left] if shared else [[f] for f in left]:
+            if not some:
                 continue
-            model = fit(est, df.where(F.col(fold_col) != f))
-            r2 = float(metrics_dict(model.transform(df.where(F.col(fold_col) == f)), label)["R2"])
-            spark.createDataFrame([(i, f, r2)], SCORE_SCHEMA).coalesce(1).write.mode(
-                "append").parquet(score_folder)
-            if on_score:
-                on_score(i, f, r2)
+            if shared:
+                scores = ensemble_fold_scores(shared, [(c.ensemble(len(features), seed), fold_col, f) for f in some])
+            else:
+                model = fit(c.regressor(features, label, seed), df.where(F.col(fold_col) != some[0]))
+                scores = [float(metrics_dict(model.transform(df.where(F.col(fold_col) == some[0])), label)["R2"])]
+            rows = [(i, f, r2) for f, r2 in zip(some, scores)]
+            spark.createDataFrame(rows, SCORE_SCHEMA).coalesce(1).write.mode("append").parquet(score_folder)
+            for row in rows if on_score else ():
+                on_score(*row)
     scores = spark.read.schema(SCORE_SCHEMA).parquet(score_folder)
     per = scores.groupBy("candidate").agg(F.avg("r2").alias("mean_r2"),
                                           F.stddev_pop("r2").alias("std_r2"),

@@ -4,14 +4,15 @@ saving and reloading, importances and the cross-fitted underpaid ranking.
 
 All jobs start from the prepared dataset (``dataset.model_data``): the
 training table written once per application, its stable row ids, and the
-encoded features. The boosted trees fitted on the holdout train part are saved
-once per application as a model bundle, which the scoring jobs load.
+encoded features. The forest fitted on the holdout train part is saved once per
+application as a model bundle, which the scoring jobs load.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 from panelval import schemas as S
 from panelval.config import run_folder, work_root
 from panelval.models.baselines import MeanBaseline, MedianBaseline
+from panelval.models.ensembles import SharedRows, TreeModel
 from panelval.models.bundle import ValuationModel, load_model
 from panelval.models.linear import LassoCV, LeastSquares, RidgeLOO
 from panelval.models.metrics import metrics_dict, regression_metrics
 from panelval.models.selection import (
-    SEARCH_SPACE, ForestSettings, candidate_models, cv_scores, fit, fold_scores, holdout_scores,
-    random_search, settings_of,
+    SEARCH_SPACE, ForestSettings, boosting_regressor, candidate_models, cv_scores, ensemble_fold_scores, fit, fold_scores,
+    holdout_scores, random_search, settings_of,
 )
-from panelval.models.trees import assembled, boosted_trees, decision_tree
+from panelval.models.trees import assembled, decision_tree
 from panelval.operators.encoding import one_hot, one_hot_long
 from panelval.operators.ordering import fold_of
 from panelval.operators.splits import (
@@ -147,13 +149,13 @@ def single_tree(spark: SparkSession, base_dir: str, max_depth: int = 8) -> DataF
 def forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """300 fully grown bagged trees, all features per split, seed 42, on all rows."""
     md = model_data(spark, base_dir)
-    return _predict_all(assembled(md.features, ForestSettings().estimator(S.LABEL, SEED)), md)
+    return _predict_all(ForestSettings().regressor(md.features, S.LABEL, SEED), md)
 
 
 def boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     """300 boosted depth-6 trees, rate 0.1, 0.8 row and feature sampling, seed 42."""
     md = model_data(spark, base_dir)
-    return _predict_all(assembled(md.features, boosted_trees(S.LABEL, seed=SEED)), md)
+    return _predict_all(boosting_regressor(md.features, S.LABEL), md)
 
 
 # ---------------------------------------------------------------- comparisons
@@ -178,13 +180,16 @@ def stability(spark: SparkSession, base_dir: str, ks=STABILITY_KS) -> DataFrame:
     """Mean and population spread of fold R2 of the forest and boosting for each k."""
     md = model_data(spark, base_dir)
     df = _persist(kfold_shuffled_many(md.encoded, CONTENT, ks, SEED, ROW_ID))
-    models = {"RandomForest": assembled(md.features, ForestSettings().estimator(S.LABEL, SEED)),
-              "XGBoost": assembled(md.features, boosted_trees(S.LABEL, seed=SEED))}
-    rows = []
-    for name, est in models.items():
-        for k in ks:
-            s = fold_scores(est, df, S.LABEL, f"fold_{k}", k)
-            rows.append((name, int(k), float(np.mean(s)), float(np.std(s))))
+    models = {"RandomForest": ForestSettings().regressor(md.features, S.LABEL, SEED),
+              "XGBoost": boosting_regressor(md.features, S.LABEL)}
+    cases = [(name, k) for name in models for k in ks]
+    if SharedRows.fits(df.count(), len(md.features)):
+        shared = SharedRows(df, md.features, S.LABEL, ROW_ID, [f"fold_{k}" for k in ks])
+        found = iter(ensemble_fold_scores(shared, [(models[name].ensemble, f"fold_{k}", f) for name, k in cases for f in range(k)]))
+        scores = {case: [next(found) for _ in range(case[1])] for case in cases}
+    else:
+        scores = {(name, k): fold_scores(models[name], df, S.LABEL, f"fold_{k}", k) for name, k in cases}
+    rows = [(name, int(k), float(np.mean(s)), float(np.std(s))) for (name, k), s in scores.items()]
     return spark.createDataFrame(rows, "Model string, k int, Mean_R2 double, Std_R2 double")
 
 
@@ -212,7 +217,7 @@ def refit_best(spark: SparkSession, base_dir: str, n_iter: int = 50, k: int = 7)
     table = forest_search(spark, base_dir, n_iter, k)
     best = table.where("is_best").first()["candidate"]
     settings = settings_of(table, best)
-    model = fit(assembled(md.features, settings.estimator(S.LABEL, SEED)), md.encoded)
+    model = fit(settings.regressor(md.features, S.LABEL, SEED), md.encoded)
     bundle = ValuationModel(model, md.features, md.vocabulary, md.age_median, md.means(),
                             S.LABEL, f"forest_candidate_{best}")
     path = run_folder(spark, "valuation_model") + "/model"
@@ -226,9 +231,8 @@ def refit_best(spark: SparkSession, base_dir: str, n_iter: int = 50, k: int = 7)
 # ---------------------------------------------------------------- the saved holdout model
 
 SAVED_MODELS = {
-    "valuation": lambda: boosted_trees(S.LABEL, rounds=100, seed=SEED),
-    "boosting": lambda: boosted_trees(S.LABEL, seed=SEED),
-    "forest": lambda: ForestSettings().estimator(S.LABEL, SEED),
+    "boosting": lambda features: boosting_regressor(features, S.LABEL),
+    "forest": lambda features: ForestSettings().regressor(features, S.LABEL, SEED),
 }
 
 
@@ -242,15 +246,15 @@ class _Holdout:
         return holdout_model(self.md, self.kind)
 
 
-def holdout_model(md: ModelData, kind: str = "valuation"):
-    """The pipeline of ``kind`` fitted on the 80% part, once per application."""
+def holdout_model(md: ModelData, kind: str = "forest"):
+    """The model of ``kind`` fitted on the 80% part, once per application."""
     key = ("holdout_model", kind)
     if key not in md.extras:
-        md.extras[key] = fit(assembled(md.features, SAVED_MODELS[kind]()), _split(md).where(~F.col("is_test")))
+        md.extras[key] = fit(SAVED_MODELS[kind](md.features), _split(md).where(~F.col("is_test")))
     return md.extras[key]
 
 
-def saved_model_path(md: ModelData, kind: str = "valuation") -> str:
+def saved_model_path(md: ModelData, kind: str = "forest") -> str:
     """Folder of the saved holdout model with everything that scoring needs; written once per application."""
     key = ("saved_model_path", kind)
     if key not in md.extras:
@@ -261,7 +265,7 @@ def saved_model_path(md: ModelData, kind: str = "valuation") -> str:
     return md.extras[key]
 
 
-def saved_model(spark: SparkSession, base_dir: str, kind: str = "valuation") -> ValuationModel:
+def saved_model(spark: SparkSession, base_dir: str, kind: str = "forest") -> ValuationModel:
     """The saved valuation model of ``base_dir``, loaded from its folder."""
     return load_model(spark, saved_model_path(model_data(spark, base_dir), kind))
 
@@ -283,7 +287,7 @@ def compare_reloaded(md: ModelData, fitted, path: str) -> DataFrame:
     return before.join(reloaded, "row_number").orderBy("row_number")
 
 
-def save_reload(spark: SparkSession, base_dir: str, kind: str = "valuation") -> DataFrame:
+def save_reload(spark: SparkSession, base_dir: str, kind: str = "forest") -> DataFrame:
     """Score every training row with the fitted model and with its saved copy loaded in a new session."""
     md = model_data(spark, base_dir)
     return compare_reloaded(md, holdout_model(md, kind), saved_model_path(md, kind))
@@ -298,10 +302,12 @@ def _write(df: DataFrame, name: str) -> str:
 def importances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` features with the largest impurity importance in the holdout forest."""
     md = model_data(spark, base_dir)
-    forest_model = holdout_model(md, "forest").stages[-1]
-    imp = forest_model.featureImportances.toArray()
-    rows = [(f, float(v)) for f, v in zip(md.features, imp)]
-    df = spark.createDataFrame(rows, "Feature string, Importance double")
+    model = holdout_model(md, "forest")
+    if isinstance(model, TreeModel):
+        df = model.importances(spark)
+    else:
+        rows = [(f, float(v)) for f, v in zip(md.features, model.stages[-1].featureImportances.toArray())]
+        df = spark.createDataFrame(rows, "Feature string, Importance double")
     return df.orderBy(F.desc("Importance"), "Feature").limit(k)
 
 
@@ -309,17 +315,19 @@ def underpaid(spark: SparkSession, base_dir: str, k: int = 7, top: int = 100) ->
     """Contracts whose signed share falls furthest below a cross-fitted forest's prediction."""
     md = model_data(spark, base_dir)
     df = _persist(kfold_shuffled(md.encoded, CONTENT, k, SEED, ROW_ID, out="fold"))
-    est = assembled(md.features, ForestSettings().estimator(S.LABEL, SEED))
-    parts = []
-    for f in range(k):
-        model = fit(est, df.where(F.col("fold") != f))
-        held = model.transform(df.where(F.col("fold") == f))
-        parts.append(held.select("PLAYER_ID", "PLAYER", "year", "AAV", S.LABEL,
-                                 F.col("prediction").alias("predicted_ratio")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    gaps = allp.withColumn("gap", F.col("predicted_ratio") - F.col(S.LABEL))
+    est = ForestSettings().regressor(md.features, S.LABEL, SEED)
+    if SharedRows.fits(df.count(), len(md.features)):
+        shared = SharedRows(df, md.features, S.LABEL, ROW_ID, ["fold"])
+        held = shared.predict_others([(est.ensemble, *shared.except_for("fold", f)) for f in range(k)])
+        predicted = held.select(F.col("key").alias(ROW_ID), "prediction")
+    else:
+        parts = [fit(est, df.where(F.col("fold") != f)).transform(df.where(F.col("fold") == f)).select(ROW_ID, "prediction")
+                 for f in range(k)]
+        predicted = reduce(DataFrame.unionByName, parts)
+    predicted = spark.read.parquet(_write(predicted, "cross_fitted"))
+    gaps = (md.table.join(predicted, ROW_ID)
+            .select("PLAYER_ID", "PLAYER", "year", "AAV", S.LABEL, F.col("prediction").alias("predicted_ratio"))
+            .withColumn("gap", F.col("predicted_ratio") - F.col(S.LABEL)))
     return gaps.orderBy(F.desc("gap"), "PLAYER_ID", "year").limit(top)
 
 
