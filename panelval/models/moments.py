@@ -2,8 +2,8 @@
 
 Each task sums ``z z'`` over its rows, where ``z = (x - m, y - m_y)`` is shifted
 by the column means ``m`` found in a first, cheap aggregation (the shift keeps
-the sums well conditioned). Tasks emit one array per matrix row; Spark adds
-them per (group, row index). The result is a small (p+1) x (p+1) matrix per
+the sums well conditioned). Tasks emit one packed matrix per group, and these are
+added up in two levels. The result is a small (p+1) x (p+1) matrix per
 group, so everything a linear model needs reaches the driver at a size set by
 the number of features, not rows.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_BITS = 6  # partial results of 64 tasks are combined at a time
@@ -47,9 +47,33 @@ class Moments:
         return C[:p, :p], C[:p, p], float(C[p, p]), mean[:p], float(mean[p])
 
 
+def values_column(cols: Sequence[str]) -> Column:
+    """All columns as one array ``x``: a wide row crosses over to Python much faster in one piece."""
+    return F.array(*[F.col(f"`{c}`").cast("double") for c in cols]).alias("x")
+
+
+def matrix(x: pd.Series) -> np.ndarray:
+    """The rows of an array column; nulls are NaN."""
+    return np.stack(x.to_numpy()).astype(float, copy=False)
+
+
 def column_means(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
-    row = df.agg(*[F.avg(F.col(f"`{c}`").cast("double")) for c in cols]).collect()[0]
-    return np.array([0.0 if v is None else float(v) for v in row], dtype=float)
+    """Means of the known values; 0 for a column without any. One small row per task reaches the driver."""
+    src = df.select(values_column(cols))
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, total = np.zeros(len(cols)), np.zeros(len(cols))
+        for b in batches:
+            if b.empty:
+                continue
+            values = matrix(b["x"])
+            n += np.sum(~np.isnan(values), axis=0)
+            total += np.nansum(values, axis=0)
+        yield pd.DataFrame({"n": [n.tobytes()], "total": [total.tobytes()]})
+
+    parts = src.mapInPandas(partial, "n binary, total binary").collect()
+    n, total = (sum((np.frombuffer(p[name]) for p in parts), np.zeros(len(cols))) for name in ("n", "total"))
+    return total / np.maximum(n, 1)
 
 
 def moments(df: DataFrame, features: Sequence[str], label: str,
@@ -62,44 +86,36 @@ def moments(df: DataFrame, features: Sequence[str], label: str,
     shift = column_means(df, cols)
     k = len(cols)
     gcol = F.col(group).cast("int") if group else F.lit(0)
-    src = df.select(gcol.alias("_g"), *[F.col(f"`{c}`").cast("double").alias(f"c{i}")
-                                        for i, c in enumerate(cols)])
-    names = [f"c{i}" for i in range(k)]
+    src = df.select(gcol.alias("_g"), values_column(cols))
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, list] = {}
         for b in batches:
             if b.empty:
                 continue
-            z = b[names].to_numpy(dtype=float) - shift
+            z = matrix(b["x"]) - shift
             for g, idx in b.groupby("_g").indices.items():
                 zg = z[idx]
                 cur = acc.setdefault(int(g), [0.0, np.zeros(k), np.zeros((k, k))])
                 cur[0] += len(idx)
                 cur[1] += zg.sum(axis=0)
                 cur[2] += zg.T @ zg
-        rows = []
-        for g, (n, s, M) in acc.items():
-            rows.append((g, -2, [float(n)]))
-            rows.append((g, -1, s.tolist()))
-            for i in range(k):
-                rows.append((g, i, M[i].tolist()))
-        yield pd.DataFrame(rows, columns=["g", "i", "v"])
-
-    parts = src.mapInPandas(partial, "g int, i int, v array<double>")
-    total = F.aggregate("vs", F.array_repeat(F.lit(0.0), F.size(F.element_at("vs", 1))),
-                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("v")
-    # Summed in two levels, so that no list holds an array of every task.
-    some = parts.withColumn("b", F.shiftright(F.spark_partition_id(), TASK_BITS))
-    some = some.groupBy("g", "i", "b").agg(F.collect_list("v").alias("vs")).select("g", "i", total)
-    summed = some.groupBy("g", "i").agg(F.collect_list("v").alias("vs")).select("g", "i", total)
-    out: dict[int, dict] = {}
-    for r in summed.collect():
-        out.setdefault(r["g"], {})[r["i"]] = np.array(r["v"], dtype=float)
-    result = {}
-    for g, d in out.items():
-        M = np.vstack([d[i] for i in range(k)])
-        result[g] = Moments(float(d[-2][0]), d[-1], M, shift)
+        yield pd.DataFrame([(g, n, s.tobytes(), M.tobytes()) for g, (n, s, M) in acc.items()], columns=["g", "n", "s", "m"])
+
+    def combine(parts: pd.DataFrame) -> pd.DataFrame:
+        added = lambda name: sum(np.frombuffer(p) for p in parts[name]).tobytes()
+        return pd.DataFrame({"g": parts["g"].iloc[:1], "part": parts["part"].iloc[:1], "n": parts["n"].sum(),
+                             "s": [added("s")], "m": [added("m")]})
+
+    # Summed in two levels, so that no task holds a matrix of every other.
+    parts = src.mapInPandas(partial, "g int, n double, s binary, m binary").withColumn("part", F.spark_partition_id())
+    for _ in range(2):
+        parts = (parts.withColumn("part", F.shiftright("part", TASK_BITS)).groupBy("g", "part")
+                 .applyInPandas(combine, "g int, part int, n double, s binary, m binary"))
+    result: dict[int, Moments] = {}
+    for r in parts.collect():
+        one = Moments(r["n"], np.frombuffer(r["s"]), np.frombuffer(r["m"]).reshape(k, k), shift)
+        result[r["g"]] = result[r["g"]] + one if r["g"] in result else one
     return result
 
 
@@ -127,13 +143,13 @@ def triangular_factor(df: DataFrame, features: Sequence[str], label: str) -> Fac
     """Orthogonal factorisation of (1, features, label): one triangle per task, combined in groups of tasks."""
     cols = list(features) + [label]
     shift, width = column_means(df, cols), len(cols) + 1
-    src = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    src = df.select(values_column(cols))
 
     def factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, n = np.zeros((0, width)), 0
         for b in batches:
             if len(b):
-                found = _triangle(np.vstack([found, np.column_stack([np.ones(len(b)), b.to_numpy(float) - shift])]))
+                found = _triangle(np.vstack([found, np.column_stack([np.ones(len(b)), matrix(b["x"]) - shift])]))
                 n += len(b)
         yield pd.DataFrame({"n": [n], "r": [found.tobytes()]})
 

@@ -11,6 +11,7 @@ a table so that a restarted search skips work already done.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,6 +87,7 @@ def candidate_models(features: Sequence[str], label: str, order_col: str = "row_
     }
 
 
+PARALLEL_FITS = 5
 ROWS_PER_PARTITION = 20_000
 SMALL_TABLE_PARTITIONS = 4
 
@@ -121,14 +123,15 @@ def holdout_scores(models: Mapping[str, Estimator], df: DataFrame, label: str,
     return out.orderBy(F.desc("R2"), "Model")
 
 
+def fold_score(est: Estimator, df: DataFrame, label: str, fold_col: str, fold: int) -> float:
+    """R2 on one fold of a model fitted on the other folds."""
+    model = fit(est, df.where(F.col(fold_col) != fold))
+    return float(metrics_dict(model.transform(df.where(F.col(fold_col) == fold)), label)["R2"])
+
+
 def fold_scores(est: Estimator, df: DataFrame, label: str, fold_col: str, k: int) -> list[float]:
-    """R2 on each held-out fold of a model fitted on the other folds, in fold order."""
-    scores = []
-    for f in range(k):
-        model = fit(est, df.where(F.col(fold_col) != f))
-        held = model.transform(df.where(F.col(fold_col) == f))
-        scores.append(float(metrics_dict(held, label)["R2"]))
-    return scores
+    """R2 on each held-out fold, in fold order."""
+    return [fold_score(est, df, label, fold_col, f) for f in range(k)]
 
 
 def ensemble_fold_scores(rows: SharedRows, wanted: Sequence[tuple[Ensemble, str, int]]) -> list[float]:
@@ -147,16 +150,20 @@ def cv_scores(models: Mapping[str, Estimator], df: DataFrame, label: str, fold_c
     """``Model, Mean_R2, Std_R2 (population), Scores`` per model, best mean first."""
     spark = df.sparkSession
     trees = {name: est for name, est in models.items() if isinstance(est, TreeRegressor)}
-    scores = {}
+    wanted = []
     if trees and SharedRows.fits(df.count(), max(len(est.features) for est in trees.values())):
         first = next(iter(trees.values()))
         shared = SharedRows(df, first.features, label, first.key, [fold_col])
-        found = ensemble_fold_scores(shared, [(est.ensemble, fold_col, f) for est in trees.values() for f in range(k)])
-        scores = {name: found[i * k:(i + 1) * k] for i, name in enumerate(trees)}
-    rows = []
-    for name, est in models.items():
-        s = scores.get(name) or fold_scores(est, df, label, fold_col, k)
-        rows.append((name, float(np.mean(s)), float(np.std(s)), s))
+        wanted = [(est.ensemble, fold_col, f) for est in trees.values() for f in range(k)]
+    # The linear models' many short jobs run beside the one long job that grows all trees.
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        grown = pool.submit(ensemble_fold_scores, shared, wanted) if wanted else None
+        others = {name: [pool.submit(fold_score, est, df, label, fold_col, f) for f in range(k)]
+                  for name, est in models.items() if not (wanted and name in trees)}
+        scores = {name: [f.result() for f in found] for name, found in others.items()}
+        if grown:
+            scores |= {name: grown.result()[i * k:(i + 1) * k] for i, name in enumerate(trees)}
+    rows = [(name, float(np.mean(scores[name])), float(np.std(scores[name])), scores[name]) for name in models]
     out = spark.createDataFrame(rows, "Model string, Mean_R2 double, Std_R2 double, Scores array<double>")
     return out.orderBy(F.desc("Mean_R2"), "Model")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelval import schemas as S
 from panelval.config import run_folder, work_root
 from panelval.models.baselines import MeanBaseline, MedianBaseline
-from panelval.models.ensembles import SharedRows, TreeModel
+from panelval.models.ensembles import SharedRows, TreeModel, fit_together
 from panelval.models.bundle import ValuationModel, load_model
 from panelval.models.linear import LassoCV, LeastSquares, RidgeLOO
 from panelval.models.metrics import metrics_dict, regression_metrics
@@ -164,6 +164,7 @@ def holdout_board(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven regressors fitted on the 80% part and scored on the held-out 20%."""
     md = model_data(spark, base_dir)
     models = candidate_models(md.features, S.LABEL, ROW_ID)
+    fit_holdout_models(md, ["boosting", "forest"])
     models |= {"RandomForest": _Holdout(md, "forest"), "XGBoost": _Holdout(md, "boosting")}
     return holdout_scores(models, _split(md), S.LABEL)
 
@@ -248,10 +249,16 @@ class _Holdout:
 
 def holdout_model(md: ModelData, kind: str = "forest"):
     """The model of ``kind`` fitted on the 80% part, once per application."""
-    key = ("holdout_model", kind)
-    if key not in md.extras:
-        md.extras[key] = fit(SAVED_MODELS[kind](md.features), _split(md).where(~F.col("is_test")))
-    return md.extras[key]
+    fit_holdout_models(md, [kind])
+    return md.extras["holdout_model", kind]
+
+
+def fit_holdout_models(md: ModelData, kinds: list[str]) -> None:
+    """Fit those that this application has not fitted yet, side by side."""
+    missing = {kind: SAVED_MODELS[kind](md.features) for kind in kinds if ("holdout_model", kind) not in md.extras}
+    if missing:
+        found = fit_together(missing, _split(md).where(~F.col("is_test")))
+        md.extras |= {("holdout_model", kind): model for kind, model in found.items()}
 
 
 def saved_model_path(md: ModelData, kind: str = "forest") -> str:
