@@ -13,8 +13,6 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from panelval.config import work_root
 from panelval.llm.passages import text_chunks, word_hashes
 
 HASHED_WORDS = 1 << 14
-FIT_PARTITIONS = 4
 MAX_STEPS = 40
 TOLERANCE = 1e-6
 
@@ -48,6 +45,53 @@ def text_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.bincount(text_of, minlength=n), at[order], feature[order], value[order]
 
 
+def fit_logistic(features: list[np.ndarray], values: list[np.ndarray], label: np.ndarray, classes: int,
+                 penalty: float = 0.01, steps: int = 60) -> np.ndarray:
+    """Weights and offset (last column) per class of a multinomial logistic regression, by limited-memory BFGS.
+
+    A class without rows gets offset minus infinity.
+    """
+    size = np.array([*map(len, features)])
+    at, feature, value = np.repeat(np.arange(len(label)), size), np.concatenate(features), np.concatenate(values)
+    present = np.unique(label)
+    truth = (label[:, None] == present).astype(float)
+
+    def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        w = flat.reshape(len(present), -1)
+        score = np.stack([np.bincount(at, row[feature] * value, len(label)) + row[-1] for row in w], axis=1)
+        score -= score.max(axis=1, keepdims=True)
+        log_odds = score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+        gap = (np.exp(log_odds) - truth) / len(label)
+        slope = np.stack([np.append(np.bincount(feature, g[at] * value, HASHED_WORDS + 2), g.sum()) for g in gap.T])
+        slope[:, :-1] += penalty * w[:, :-1]
+        return -float((truth * log_odds).sum()) / len(label) + penalty / 2 * float((w[:, :-1] ** 2).sum()), slope.ravel()
+
+    x = np.zeros(len(present) * (HASHED_WORDS + 3))
+    error, slope = loss(x)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        way, shares = -slope, []
+        for moved, turned in reversed(past):
+            shares.append((moved @ way) / (moved @ turned))
+            way = way - shares[-1] * turned
+        way = way * ((past[-1][0] @ past[-1][1]) / (past[-1][1] @ past[-1][1]) if past else 1 / max(1.0, np.abs(slope).sum()))
+        for (moved, turned), share in zip(past, reversed(shares)):
+            way = way + (share - (turned @ way) / (moved @ turned)) * moved
+        length, down = 1.0, float(slope @ way)
+        while (new := loss(x + length * way))[0] > error + 1e-4 * length * down and length > 1e-9:
+            length /= 2
+        moved, turned = length * way, new[1] - slope
+        if moved @ turned > 0:
+            past = [*past[-9:], (moved, turned)]
+        gain, x, (error, slope) = error - new[0], x + moved, new
+        if gain < 1e-7 * max(1.0, error):
+            break
+    out = np.zeros((classes, HASHED_WORDS + 3))
+    out[:, -1] = -np.inf
+    out[present] = x.reshape(len(present), -1)
+    return out
+
+
 class DomainClassifier:
     """Posterior probability of each domain, in the order of ``domains``."""
 
@@ -61,34 +105,26 @@ class DomainClassifier:
 
         Rows of other domains are ignored. Domains without any row get probability 0.
         """
-        @F.pandas_udf("words array<string>, marks double, capitals double")
-        def described(texts: pd.Series) -> pd.DataFrame:
-            rows = []
-            for text in texts:
-                _, _, feature, value = text_features([text])
-                rows.append(([*map(str, feature[:-2].tolist())], *value[-2:].tolist()))
-            return pd.DataFrame(rows, columns=["words", "marks", "capitals"])
-
-        words = CountVectorizerModel.from_vocabulary([*map(str, range(HASHED_WORDS))], "words", "present", binary=True)
-        features = VectorAssembler(inputCols=["present", "marks", "capitals"], outputCol="features")
-        found = (labelled.where(F.col(domain_col).isin(domains)).select(F.col(domain_col).alias("domain"), text_col)
-                 .repartition(FIT_PARTITIONS).select("domain", described(text_col).alias("found")).select("domain", "found.*"))
-        rows = features.transform(words.transform(found)).select("domain", "features").persist()
-        try:
-            present = {r[0] for r in rows.select("domain").distinct().collect()}
-            known = [k for k, d in enumerate(domains) if d in present]
-            weights = np.zeros((len(domains), HASHED_WORDS + 2))
-            offsets = np.full(len(domains), -np.inf if known else 0.0)
-            offsets[known] = 0.0
-            if len(known) > 1:
-                order = F.array(*[F.lit(domains[k]) for k in known])
-                train = rows.withColumn("label", (F.array_position(order, F.col("domain")) - 1).cast("double"))
-                model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50,
-                                           standardization=False).fit(train)
-                weights[known], offsets[known] = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-            return cls(domains, weights, offsets)
-        finally:
-            rows.unpersist()
+        def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for chunk in text_chunks(batches):
+                _, at, feature, value = text_features(chunk["text"].tolist())
+                cuts = np.searchsorted(at, np.arange(1, len(chunk)))
+                yield pd.DataFrame({"domain": chunk["domain"], "features": [x.tobytes() for x in np.split(feature.astype("<i4"), cuts)],
+                                    "value": [x.tobytes() for x in np.split(value, cuts)]})
+
+        def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+            found = fit_logistic([np.frombuffer(f, "<i4") for f in rows["features"]], [np.frombuffer(v) for v in rows["value"]],
+                                 np.array([domains.index(d) for d in rows["domain"]]), len(domains))
+            return pd.DataFrame({"packed": [found.tobytes()]})
+
+        rows = (labelled.where(F.col(domain_col).isin(domains)).select(F.col(domain_col).alias("domain"), F.col(text_col).alias("text"))
+                .mapInPandas(described, "domain string, features binary, value binary"))
+        # The caller's bound on the rows bounds what this one task receives: word numbers, not texts.
+        packed = rows.groupBy(F.lit("all rows")).applyInPandas(fitted, "packed binary").first()
+        if packed is None:
+            return cls(domains, np.zeros((len(domains), HASHED_WORDS + 2)), np.zeros(len(domains)))
+        found = np.frombuffer(packed[0]).reshape(len(domains), -1)
+        return cls(domains, found[:, :-1], found[:, -1])
 
     def predict(self, text: Column) -> Column:
         """``struct<tokens, posterior>``: words of the whole text, and array<double> by domain."""
