@@ -47,7 +47,8 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _split(md: ModelData) -> DataFrame:
+def split_rows(md: ModelData) -> DataFrame:
+    """Encoded rows with ``is_test``: the seeded 80/20 holdout that all comparisons share."""
     key = ("split", SEED)
     if key not in md.extras:
         md.extras[key] = _persist(train_test_split(md.encoded, CONTENT, 0.2, SEED, ROW_ID))
@@ -67,7 +68,7 @@ def category_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdout_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded, exactly sized 80/20 assignment of training rows."""
-    return _split(model_data(spark, base_dir)).select(ROW_ID, "is_test")
+    return split_rows(model_data(spark, base_dir)).select(ROW_ID, "is_test")
 
 
 def contiguous_folds(spark: SparkSession, base_dir: str, k: int = 7) -> DataFrame:
@@ -166,7 +167,7 @@ def holdout_board(spark: SparkSession, base_dir: str) -> DataFrame:
     models = candidate_models(md.features, S.LABEL, ROW_ID)
     fit_holdout_models(md, ["boosting", "forest"])
     models |= {"RandomForest": _Holdout(md, "forest"), "XGBoost": _Holdout(md, "boosting")}
-    return holdout_scores(models, _split(md), S.LABEL)
+    return holdout_scores(models, split_rows(md), S.LABEL)
 
 
 def cv_board(spark: SparkSession, base_dir: str, k: int = 7) -> DataFrame:
@@ -257,7 +258,7 @@ def fit_holdout_models(md: ModelData, kinds: list[str]) -> None:
     """Fit those that this application has not fitted yet, side by side."""
     missing = {kind: SAVED_MODELS[kind](md.features) for kind in kinds if ("holdout_model", kind) not in md.extras}
     if missing:
-        found = fit_together(missing, _split(md).where(~F.col("is_test")))
+        found = fit_together(missing, split_rows(md).where(~F.col("is_test")))
         md.extras |= {("holdout_model", kind): model for kind, model in found.items()}
 
 

@@ -174,9 +174,7 @@ def filled_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched rows with a missing playoff team marked and every other gap zero-filled."""
     wide = widen_stats(_stats(spark, base_dir))
     deals = clean_deals(_deals(spark, base_dir)).deals
-    filled = fill_after_join(match_deals(wide, deals))
-    return filled.select("PLAYER_ID", "PLAYER", "year", "TEAM_RegularSeason", "TEAM_Playoffs",
-                         "GP_Playoffs", "PTS_Playoffs", "FG3_PCT_RegularSeason", "Age")
+    return fill_after_join(match_deals(wide, deals)).select(*wide.columns, *[c for c in deals.columns if c != "Player"])
 
 
 def join_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_table_profiles(spark, base):
 def test_fast_holdout_board(md):
     models = candidate_models(md.features, S.LABEL, "row_id")
     fast = {k: models[k] for k in ("MeanBaseline", "MedianBaseline", "LinearRegression", "Ridge", "Lasso")}
-    board = holdout_scores(fast, modelling._split(md), S.LABEL).collect()
+    board = holdout_scores(fast, modelling.split_rows(md), S.LABEL).collect()
     r2 = {r["Model"]: r["R2"] for r in board}
     assert set(r2) == set(fast)
     assert r2["MeanBaseline"] <= 0.01 and r2["MedianBaseline"] <= 0.01
