@@ -2,10 +2,12 @@
 
 Row-level checks (unknown team, bad phase label, bad season label, shooting
 percentage outside 0..1, made above attempted) are one projection that tags
-each row with the names of the checks it fails. Copy checks need grouping:
-rows are grouped by their full content once (map-side partial counts, so a
-hot group of identical rows is combined before the shuffle), which gives both
-the extra copies and, grouped again by key, the keys with conflicting rows.
+each row with the names of the checks it fails. Copy checks need grouping, but
+only rows whose key comes more than once can be copies or conflict. So hashes
+of the keys are counted first, and only rows with a repeated hash are grouped by
+their full content (map-side partial counts, so a hot group of identical rows is
+combined before the shuffle), which gives both the extra copies and, grouped
+again by key, the keys with conflicting rows.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelval import schemas as S
-from panelval.config import run_folder
+from panelval.config import run_folder, work_root
 from panelval.operators.joins import lookup_by_key
 from panelval.sources import read_table, read_team_codes, table_path
 
@@ -64,9 +66,24 @@ def _repeated(rows: DataFrame, times: Column) -> DataFrame:
             .drop("_left", "_block", "_size", "_copy"))
 
 
+# This many repeated key hashes are broadcast; more go through a normal join.
+BROADCAST_HASHES = 1 << 20
+
+
+def rows_of_repeated_keys(stats: DataFrame) -> DataFrame:
+    """All rows whose key comes more than once, and the few whose key shares its hash with another."""
+    work_root(stats.sparkSession)
+    key = F.xxhash64(*STATS_KEY)
+    repeated = (stats.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).select("_hash").checkpoint())
+    if repeated.count() <= BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    return stats.join(repeated, key == F.col("_hash"), "left_semi")
+
+
 def _versions(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every different row with its ``_copies``, and the keys that have several different rows."""
-    copies = stats.groupBy(*stats.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Every different row of a repeated key with its ``_copies``, and the keys that have several different rows."""
+    copies = rows_of_repeated_keys(stats).groupBy(*stats.columns).agg(F.count(F.lit(1)).alias("_copies"))
     conflicting = (copies.groupBy(*STATS_KEY).agg(F.count(F.lit(1)).alias("_versions"))
                    .where(F.col("_versions") > 1).select(*STATS_KEY))
     return copies, conflicting
