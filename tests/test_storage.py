@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from panelval import schemas as S
+from panelval.operators import distributions
 from panelval.operators import quantiles as Q
-from panelval.plans import dataset, modelling
+from panelval.plans import dataset, modelling, tables, validation
 from panelval.plans.validation import rows_of_repeated_keys, validate
+from panelval.streaming import stream_quarantined_stats
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,24 @@ def test_only_rows_of_repeated_keys_are_compared(spark):
     assert {r["PLAYER_ID"] for r in rows_of_repeated_keys(stats).collect()} == {2, 3, None}
     counts = dict(validate(stats, spark.createDataFrame([("AAA", 1, "A", "W")], S.TEAMS_SCHEMA)).collect())
     assert counts["exact_repeats"] == 2 and counts["conflicting_keys"] == 1
+
+
+@pytest.fixture(scope="module")
+def unkept(raw):
+    """The made-up raw tables, with no encoded table kept in memory, so that every job reads stored rows."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dataset, "KEPT_VALUES", 0)
+        patch.setattr(dataset, "_PREPARED", {})
+        yield raw
+
+
+def stored_columns(found) -> set[str]:
+    """All columns of the files that a result is read from, without those of the season means."""
+    files = [f for f in found.inputFiles() if "season_means" not in f]
+    return set(found.sparkSession.read.option("mergeSchema", True).parquet(*files).columns)
+
+
+@pytest.mark.parametrize("job", [modelling.holdout_assignment], ids=lambda job: job.__name__)
+def test_shuffled_assignments_store_no_row_content(spark, unkept, job):
+    columns = stored_columns(job(spark, unkept))
+    assert "row_id" in columns and not columns & set(dataset.CONTENT)
