@@ -74,7 +74,7 @@ def stored_columns(found) -> set[str]:
     return set(found.sparkSession.read.option("mergeSchema", True).parquet(*files).columns)
 
 
-@pytest.mark.parametrize("job", [modelling.holdout_assignment], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [modelling.holdout_assignment, modelling.shuffled_folds], ids=lambda job: job.__name__)
 def test_shuffled_assignments_store_no_row_content(spark, unkept, job):
     columns = stored_columns(job(spark, unkept))
     assert "row_id" in columns and not columns & set(dataset.CONTENT)
