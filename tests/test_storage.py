@@ -78,3 +78,13 @@ def stored_columns(found) -> set[str]:
 def test_shuffled_assignments_store_no_row_content(spark, unkept, job):
     columns = stored_columns(job(spark, unkept))
     assert "row_id" in columns and not columns & set(dataset.CONTENT)
+
+
+def test_values_of_both_tables_are_counted_in_one_shuffle(spark, monkeypatch):
+    plans, totals = [], distributions.running_totals
+    monkeypatch.setattr(distributions, "running_totals", lambda df, *a: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or totals(df, *a))
+    frame = lambda *v: spark.createDataFrame([(float(x),) for x in v], "a double")
+    r = distributions.compare_distributions(frame(1, 2, 2), frame(2, 3), ["a"]).first()
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert (r["new_mean"], r["outside_share"]) == (2.5, 0.5)
