@@ -88,3 +88,14 @@ def test_values_of_both_tables_are_counted_in_one_shuffle(spark, monkeypatch):
     r = distributions.compare_distributions(frame(1, 2, 2), frame(2, 3), ["a"]).first()
     assert plans[0].count("Exchange hashpartitioning") == 1
     assert (r["new_mean"], r["outside_share"]) == (2.5, 0.5)
+
+
+def test_streamed_statistics_are_compared_only_where_keys_repeat(spark, raw, tmp_path, monkeypatch):
+    stats = spark.read.parquet(f"{raw}/season_stats.parquet")
+    stats.unionByName(stats.where("PLAYER_ID = 4")).write.parquet(f"{tmp_path}/season_stats.parquet")
+    spark.createDataFrame([("AAA", 1, "A", "W")], S.TEAMS_SCHEMA).write.parquet(f"{tmp_path}/team_codes.parquet")
+    compared, narrowed = [], validation.rows_of_repeated_keys
+    monkeypatch.setattr(validation, "rows_of_repeated_keys", lambda df: compared.append(narrowed(df)) or compared[-1])
+    found = stream_quarantined_stats(spark, str(tmp_path))
+    assert found.where("check = 'exact_repeats'").count() == 1
+    assert compared and {df.count() for df in compared} == {2}
