@@ -74,6 +74,17 @@ def stored_columns(found) -> set[str]:
     return set(found.sparkSession.read.option("mergeSchema", True).parquet(*files).columns)
 
 
+READERS = [
+    modelling.category_indicators,
+]
+
+
+@pytest.mark.parametrize("job", READERS, ids=lambda job: job.__name__)
+def test_jobs_read_rows_stored_without_derived_columns(spark, unkept, job):
+    columns = stored_columns(job(spark, unkept))
+    assert "row_id" in columns and not columns & {*S.per_game_cols(), *S.per36_cols()}
+
+
 @pytest.mark.parametrize("job", [modelling.holdout_assignment, modelling.shuffled_folds], ids=lambda job: job.__name__)
 def test_shuffled_assignments_store_no_row_content(spark, unkept, job):
     columns = stored_columns(job(spark, unkept))
