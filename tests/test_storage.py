@@ -77,6 +77,7 @@ def stored_columns(found) -> set[str]:
 READERS = [
     modelling.category_indicators,
     modelling.baseline_error_by_year,
+    tables.ratio_by_position,
 ]
 
 
