@@ -78,6 +78,7 @@ READERS = [
     modelling.category_indicators,
     modelling.baseline_error_by_year,
     tables.ratio_by_position,
+    tables.ratio_by_season,
 ]
 
 
