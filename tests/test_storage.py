@@ -79,6 +79,7 @@ READERS = [
     modelling.baseline_error_by_year,
     tables.ratio_by_position,
     tables.ratio_by_season,
+    tables.largest_salary_ratios,
 ]
 
 
