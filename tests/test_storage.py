@@ -80,6 +80,7 @@ READERS = [
     tables.ratio_by_position,
     tables.ratio_by_season,
     tables.largest_salary_ratios,
+    modelling.contiguous_folds,
 ]
 
 
