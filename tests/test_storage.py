@@ -81,6 +81,7 @@ READERS = [
     tables.ratio_by_season,
     tables.largest_salary_ratios,
     modelling.contiguous_folds,
+    modelling.mean_baseline,
 ]
 
 
