@@ -82,6 +82,7 @@ READERS = [
     tables.largest_salary_ratios,
     modelling.contiguous_folds,
     modelling.mean_baseline,
+    modelling.median_baseline,
 ]
 
 
