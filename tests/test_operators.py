@@ -88,6 +88,13 @@ def test_pivot_fails_when_only_null_differs(spark):
         out.collect()
 
 
+def test_pivot_fails_on_two_names_for_one_key(spark):
+    rows = [(1, "Ann", "2013", "R", 10, "AAA"), (1, "Anne", "2013", "R", 10, "AAA")]
+    out = pivot_wide(_stats_rows(spark, rows), "pid", "name", "season", "phase", ["R", "P"], ["pts"])
+    with pytest.raises(Exception, match="two different rows"):
+        out.collect()
+
+
 def test_fill_zero_reaches_strings(spark):
     df = spark.createDataFrame([(None, None, None)], "a long, b double, c string")
     assert tuple(fill_zero(df).first()) == (0, 0.0, "0")

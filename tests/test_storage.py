@@ -34,6 +34,19 @@ def test_training_table_is_stored_without_derived_columns(spark, raw):
     assert not [c for c in stored if c.endswith(("_mean", "_per_game", "_per36")) or c.endswith("_ratio") and c != S.LABEL]
 
 
+def test_wide_statistics_are_not_shuffled_again_for_the_join(spark, raw):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matched = tables.filled_matches(spark, raw)
+        plan = matched._jdf.queryExecution().executedPlan().toString()
+        assert matched.count() == 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The statistics by name and season, the names of each key, and the contracts.
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_large_encoded_tables_are_not_kept(spark, raw, monkeypatch):
     small = dataset.prepare(spark, raw)
     monkeypatch.setattr(dataset, "KEPT_VALUES", 0)
