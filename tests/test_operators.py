@@ -16,8 +16,8 @@ from panelval.operators import quantiles as Q
 from panelval.operators.clean import fill_zero, filter_standard_deals, recode_values, rename_columns
 from panelval.operators.encoding import fit_vocabulary, one_hot
 from panelval.operators.features import ratio_to_group_mean
-from panelval.operators.joins import join_many_to_one, lookup_by_key
-from panelval.operators.ordering import fold_of, rank_rows, tail_rows, top_k
+from panelval.operators.joins import join_many_to_one, lookup_by_key, possible_matches
+from panelval.operators.ordering import fold_of, rank_rows, read_ranked, tail_rows, top_k, write_ranked
 from panelval.operators.profile import describe_numeric, null_counts
 from panelval.operators.reshape import align_to_schema, pivot_wide
 from panelval.operators.splits import kfold_contiguous, kfold_shuffled, train_test_split
@@ -107,6 +107,24 @@ def test_ratio_to_group_mean_semantics(spark):
     assert out[("y2", 0.0)] is None and out[("y2", None)] is None
 
 
+def test_possible_matches_keep_every_equal_row(spark):
+    df = spark.range(20_000).select(F.concat(F.lit("n"), "id").alias("name"), (F.col("id") % 7).cast("int").alias("year"))
+    keys = df.where("name like '%77'")
+    kept = possible_matches(df, ["name", "year"], keys)
+    assert kept.join(keys, ["name", "year"], "left_semi").count() == keys.count() == 200
+    assert kept.count() < 3_000
+    assert possible_matches(df, ["name", "year"], keys.limit(0)).count() == 0
+
+
+def test_stored_rows_are_read_with_their_positions(spark, tmp_path):
+    df = spark.range(500).select((F.col("id") * 37 % 100).alias("k"), "id")
+    write_ranked(df, ["k", "id"], f"{tmp_path}/rows", "pos")
+    got = [(r["k"], r["id"], r["pos"]) for r in read_ranked(spark, f"{tmp_path}/rows", "pos").orderBy("pos").collect()]
+    assert got == [(k, i, pos) for pos, (k, i) in enumerate(sorted((i * 37 % 100, i) for i in range(500)))]
+    write_ranked(df.limit(0), ["k"], f"{tmp_path}/none", "pos")
+    assert read_ranked(spark, f"{tmp_path}/none", "pos").count() == 0
+
+
 def test_lookup_and_many_to_one(spark):
     left = spark.createDataFrame([(2013,), (2030,)], "year int")
     caps = spark.createDataFrame([(2013, 100)], "year int, SalaryCap long")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from panelval import schemas as S
 from panelval.operators import distributions
@@ -47,6 +49,43 @@ def test_wide_statistics_are_not_shuffled_again_for_the_join(spark, raw):
     assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("ENSURE_REQUIREMENTS") == 2
 
 
+def _one_contract(spark, raw, folder, more=()):
+    """The made-up raw tables with a single contract, and with ``more`` statistics rows."""
+    stats = spark.read.parquet(f"{raw}/season_stats.parquet")
+    for rows in more:
+        stats = stats.unionByName(rows)
+    stats.write.parquet(f"{folder}/season_stats.parquet")
+    spark.read.parquet(f"{raw}/deals.parquet").where("Player = 'P3'").write.parquet(f"{folder}/deals.parquet")
+    spark.read.parquet(f"{raw}/salary_caps.parquet").write.parquet(f"{folder}/salary_caps.parquet")
+    return str(folder)
+
+
+def test_only_seasons_that_may_have_a_contract_are_shuffled_whole(spark, raw, tmp_path, monkeypatch):
+    widened, widen = [], dataset.widen_stats
+    monkeypatch.setattr(dataset, "widen_stats", lambda *a: widened.append(widen(*a)) or widened[-1])
+    md = dataset.prepare(spark, _one_contract(spark, raw, tmp_path))
+    assert [(r["row_id"], r["PLAYER"]) for r in md.rows.collect()] == [(0, "P3")]
+    assert 1 <= widened[0].count() < 5
+
+
+@pytest.mark.parametrize("change", [{"PTS": "-1"}, {"STL": "NULL", "BLK": "STL"}, {"PLAYER": "'Q'"}], ids=str)
+def test_conflicts_in_seasons_without_a_contract_fail_the_job(spark, raw, tmp_path, change):
+    other = spark.read.parquet(f"{raw}/season_stats.parquet").where("PLAYER = 'P8'")
+    base = other.withColumns({"PLAYER_ID": F.lit(99).cast("long"), "STL": F.lit(5).cast("long"), "BLK": F.lit(None).cast("long")})
+    changed = base.withColumns({c: F.expr(v).cast(base.schema[c].dataType) for c, v in change.items()})
+    with pytest.raises(Exception, match="two different rows"):
+        dataset.prepare(spark, _one_contract(spark, raw, tmp_path, [base, changed]))
+
+
+def test_contract_rows_are_written_once(spark, raw, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: written.append(path) or write(self, path, *a, **b))
+    md = dataset.prepare(spark, raw)
+    assert [p.removeprefix(md.folder) for p in written] == ["/contract_rows", "/season_means"]
+    ids = [(r["row_id"], r["PLAYER_ID"]) for r in md.rows.orderBy("row_id").collect()]
+    assert ids == [(i, i) for i in range(30)]
+
+
 def test_large_encoded_tables_are_not_kept(spark, raw, monkeypatch):
     small = dataset.prepare(spark, raw)
     monkeypatch.setattr(dataset, "KEPT_VALUES", 0)
